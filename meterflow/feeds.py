@@ -30,6 +30,16 @@ SOURCE_FILE = "source_file"
 FILE_NAME = "file_name"
 
 
+def months_between(first: str, last: str) -> list[str]:
+    """``yyyy-MM`` labels from ``first`` to ``last`` inclusive."""
+    y, m = (int(x) for x in first.split("-"))
+    out = []
+    while f"{y:04d}-{m:02d}" <= last:
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
@@ -60,6 +70,10 @@ class FeedSpec:
         """Monthly file name for a ``yyyy-MM`` label."""
         return f"{self.file_prefix}{month}{self.file_suffix}"
 
+    def months(self) -> list[str]:
+        """Every ``yyyy-MM`` label of the feed's load range, in order."""
+        return months_between(self.first_month, self.last_month)
+
     def ddl(self) -> str:
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
 
