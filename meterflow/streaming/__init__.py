@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving monthly files and API responses."""
