@@ -192,6 +192,27 @@ def merge_upsert(target: DataFrame, staged: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(staged.select(*target.columns))
 
 
+def upsert_into(spark: SparkSession, name: str, staged: DataFrame, keys: list[str], partition_by: str | None = None) -> None:
+    """Upsert ``staged`` into table ``name`` by ``keys`` and write the result back.
+
+    With ``partition_by``, only the partitions holding staged rows are read,
+    merged and replaced (dynamic overwrite); all other partitions are left
+    alone. The merged rows are checkpointed first, because the write replaces
+    files the merge reads.
+    """
+    from meterflow.operators.joins import bounded_broadcast
+
+    target = spark.table(name)
+    if partition_by:
+        touched = bounded_broadcast(staged.select(partition_by).distinct())
+        target = target.join(touched, partition_by, "left_semi")
+    merged = reliable_copy(merge_upsert(target, staged, keys))
+    if partition_by:
+        overwrite_partitions(merged, name)
+    else:
+        merged.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+
+
 def describe_database(spark: SparkSession, database: str) -> DataFrame:
     """One row per (table, column) of a database: SQL type and the table's rows.
 
