@@ -38,6 +38,7 @@ from meterflow.operators.tables import (
     overwrite_partitions,
     read_in_order,
 )
+from meterflow.plans.trip_queries import GREEN_COLUMNS_SQL, GREEN_TYPED_CTE
 from meterflow.sources.catalog import TripTables, typed_trips
 
 #: Partition column naming each landed object in the lake.
@@ -348,3 +349,28 @@ def create_master_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_table_name(prefix: str, month: Column) -> Column:
     """``<prefix>yyyy_MM`` for a ``yyyy-MM`` label."""
     return F.concat(F.lit(prefix), table_month(month))
+
+
+# DuckDB reference queries over the stored tables.
+
+def _master_sql(columns: list[str], source: str) -> str:
+    return f"SELECT source_file AS file_name, {', '.join(columns)} FROM {source}"
+
+
+YELLOW_MASTER_LOAD_SQL = _master_sql(YELLOW.columns, "yellow_trips")
+FHV_MASTER_LOAD_SQL = _master_sql(FHV.columns, "fhv_trips")
+GREEN_MASTER_LOAD_SQL = f"WITH {GREEN_TYPED_CTE}\n" + _master_sql(GREEN.columns, "green")
+CREATE_MASTER_IF_ABSENT_SQL = GREEN_MASTER_LOAD_SQL + " WHERE false"
+GREEN_LAKE_LANDING_SQL = f"""WITH {GREEN_TYPED_CTE}
+SELECT {GREEN_COLUMNS_SQL} FROM green WHERE source_file = 'green_tripdata_2019-10.csv.gz'"""
+LAKE_PUBLISH_VERIFIED_SQL = """
+SELECT source_file, count(*) AS rows_written, count(*) AS rows_read, true AS verified FROM yellow_trips GROUP BY 1"""
+GREEN_CSV_TO_PARQUET_SQL = """
+SELECT source_file, replace(source_file, '.csv.gz', '.parquet') AS parquet_file,
+       count(*) AS source_rows, count(*) AS parquet_rows
+FROM green_trips GROUP BY 1"""
+MASTER_MONTH_RERUN_SQL = "SELECT source_file AS file_name, count(*) AS row_count FROM green_trips GROUP BY 1"
+MASTER_APPEND_KEEP_DUPLICATES_SQL = """
+SELECT source_file AS file_name,
+       count(*) * CASE WHEN source_file = (SELECT min(source_file) FROM green_trips) THEN 2 ELSE 1 END AS row_count
+FROM green_trips GROUP BY 1"""

@@ -9,6 +9,7 @@ from meterflow.feeds import FHV, GREEN, YELLOW
 from meterflow.plans import lake
 from meterflow.sources.catalog import TripTables, typed_trips
 from conftest import tables
+from oracle import assert_matches_sql
 
 
 def _counts(sf, table):
@@ -109,3 +110,25 @@ def test_create_master_if_absent_keeps_existing(spark, scratch):
     before = lake.read_master(spark, load.master, GREEN).count()
     lake.declare_master(spark, db, GREEN)
     assert lake.read_master(spark, load.master, GREEN).count() == before == 700
+
+
+
+
+
+@pytest.mark.parametrize(
+    "func, sql",
+    [
+        (lake.yellow_master_load, lake.YELLOW_MASTER_LOAD_SQL),
+        (lake.fhv_master_load, lake.FHV_MASTER_LOAD_SQL),
+        (lake.green_master_load, lake.GREEN_MASTER_LOAD_SQL),
+        (lake.create_master_if_absent, lake.CREATE_MASTER_IF_ABSENT_SQL),
+        (lake.green_lake_landing, lake.GREEN_LAKE_LANDING_SQL),
+        (lake.lake_publish_verified, lake.LAKE_PUBLISH_VERIFIED_SQL),
+        (lake.green_csv_to_parquet, lake.GREEN_CSV_TO_PARQUET_SQL),
+        (lake.master_month_rerun, lake.MASTER_MONTH_RERUN_SQL),
+        (lake.master_append_keep_duplicates, lake.MASTER_APPEND_KEEP_DUPLICATES_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_matches_sql(spark, func, sql):
+    assert_matches_sql(func(spark, tables("sf0.01")), tables("sf0.01"), sql)
