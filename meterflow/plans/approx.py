@@ -24,9 +24,13 @@ from meterflow.operators.aggregates import attach_total
 from meterflow.plans.trip_analytics import clean_base
 from meterflow.sources.catalog import TripTables
 
-#: Relative standard deviation asked of distinct-count sketches. 0.5% keeps
-#: the estimate within 1% with about 95% probability.
-DISTINCT_RSD = 0.005
+#: Relative standard deviation asked of distinct-count sketches. Spark sizes
+#: the register array from it (2^p registers, p = ceil(2 log2(1.106 / rsd)));
+#: the true standard error is 1.04 / sqrt(2^p).
+#: 0.008 gives p = 15: an error of 0.57% at large counts, and at small counts
+#: (a few dozen values per group) two values share a register with under 1%
+#: probability, so one lost value rarely moves the estimate.
+DISTINCT_RSD = 0.008
 #: Accuracy of quantile summaries: rank error at most 1/10000 of the group.
 QUANTILE_ACCURACY = 10_000
 
