@@ -46,14 +46,20 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
-def create_external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
+def create_external_table(
+    spark: SparkSession, name: str, location: str, fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
     """Create or replace a table over existing files, without copying them.
 
     ``location`` may hold wildcards. Dropping or replacing the table never
-    deletes the files.
+    deletes the files. With ``schema`` the table is declared with it and no
+    file footer has to be read to infer one.
     """
+    columns = ""
+    if schema is not None:
+        columns = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-    spark.sql(f"CREATE TABLE {quote(name)} USING {fmt} OPTIONS (path '{location}')")
+    spark.sql(f"CREATE TABLE {quote(name)}{columns} USING {fmt} OPTIONS (path '{location}')")
     return spark.table(name)
 
 

@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meterflow.config import fresh_database, work_dir
 from meterflow.feeds import FILE_NAME, GREEN, SOURCE_FILE, YELLOW, FHV, FeedSpec
@@ -87,6 +88,11 @@ def land(rows: DataFrame, raw_dir: str, required_suffix: str | None = None) -> N
     )
 
 
+def landed_schema(spec: FeedSpec) -> StructType:
+    """Schema of a landed object: the feed's typed columns and ``source_file``."""
+    return StructType(list(spec.schema.fields) + [StructField(SOURCE_FILE, StringType(), True)])
+
+
 def read_landed(spark: SparkSession, raw_dir: str, objects: list[str] | None = None) -> DataFrame:
     """Landed rows, optionally only those of the named objects."""
     df = spark.read.parquet(raw_dir)
@@ -231,25 +237,24 @@ def load_master(
     (default: every file present). Months of the feed's range without a file
     are reported in the result.
     """
-    feed_rows = rows.where(F.col(SOURCE_FILE).startswith(spec.file_prefix))
-    foreign = rows.where(~F.col(SOURCE_FILE).startswith(spec.file_prefix)).select(SOURCE_FILE).limit(1).collect()
-    if foreign:
-        raise ValueError(f"{foreign[0][0]} is not a {spec.name} file")
     if months is not None:
-        feed_rows = feed_rows.where(month_of_file(F.col(SOURCE_FILE)).isin(months))
-    files = sorted(r[0] for r in feed_rows.select(SOURCE_FILE).distinct().collect())
+        rows = rows.where(month_of_file(F.col(SOURCE_FILE)).isin(months))
+    files = sorted(r[0] for r in rows.select(SOURCE_FILE).distinct().collect())
+    foreign = [f for f in files if not f.startswith(spec.file_prefix)]
+    if foreign:
+        raise ValueError(f"{foreign[0]} is not a {spec.name} file")
     raw_dir = f"{lake_dir.rstrip('/')}/raw/{spec.name}"
     master = declare_master(spark, database, spec)
     result = MasterLoad(master=master, files=files)
     if files:
-        land(typed_trips(feed_rows, spec), raw_dir)
+        land(typed_trips(rows, spec), raw_dir)
         objects = []
         for f in files:
             obj = parquet_object(f)
             objects.append(obj)
             month = f[len(spec.file_prefix): len(spec.file_prefix) + 7]
             ext = f"{database}.{spec.name}_tripdata_{month.replace('-', '_')}_external"
-            create_external_table(spark, ext, f"{raw_dir}/{LAKE_OBJECT}={obj}")
+            create_external_table(spark, ext, f"{raw_dir}/{LAKE_OBJECT}={obj}", schema=landed_schema(spec))
             result.external_tables.append(ext)
         landed = read_landed(spark, raw_dir, objects)
         overwrite_partitions(landed.select(F.col(SOURCE_FILE).alias(FILE_NAME), *spec.columns), master)

@@ -100,12 +100,10 @@ def _fresh_dataset(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def api_rides_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all ride records into a fresh dataset's ``rides`` table (twice: a
-    rerun replaces) and return the table without its load id."""
+    """Load all ride records into a fresh dataset's ``rides`` table and return
+    the table without its load id."""
     name, loc = _fresh_dataset(spark, "api_rides_to_table")
-    rides = ride_records(spark, tables_dir)
-    load_dataset(spark, rides, name, loc)
-    load_dataset(spark, rides, name, loc)
+    load_dataset(spark, ride_records(spark, tables_dir), name, loc)
     return read_rides(spark, name)
 
 

@@ -31,7 +31,7 @@ from meterflow.operators.tables import (
     replace_table,
     write_day_partitioned,
 )
-from meterflow.plans.lake import LAKE_OBJECT, publish_verified
+from meterflow.plans.lake import LAKE_OBJECT, landed_schema, publish_verified
 from meterflow.sources.catalog import TripTables
 
 #: Wildcard over the published yellow objects of the first half of 2024.
@@ -69,7 +69,7 @@ def publish(spark: SparkSession, rows: DataFrame, root: str) -> Warehouse:
 
 def external_table(spark: SparkSession, wh: Warehouse, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Create or replace the external table over the objects matching ``pattern``."""
-    return create_external_table(spark, wh.external, f"{wh.lake_dir}/{LAKE_OBJECT}={pattern}")
+    return create_external_table(spark, wh.external, f"{wh.lake_dir}/{LAKE_OBJECT}={pattern}", schema=landed_schema(YELLOW))
 
 
 def plain_copy(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -119,7 +119,6 @@ def yellow_external_table(spark: SparkSession, tables_dir: str, pattern: str = D
 def yellow_managed_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The managed copy of the external yellow table, as read back."""
     wh = build(spark, tables_dir, "yellow_managed_copy", layouts=("plain",))
-    plain_copy(spark, wh)  # a rerun replaces the copy with the same rows
     return spark.table(wh.plain)
 
 

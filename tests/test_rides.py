@@ -115,3 +115,15 @@ def test_describe_lists_rides_columns(spark):
     types = {r.column_name: r.data_type for r in got}
     assert types["trip_pickup_date_time"] == "timestamp_ntz" and types["rate_code"] == "string" and "_load_id" in types
     assert len({r.row_count for r in got}) == 1
+
+
+def test_second_load_replaces_rides(spark, scratch):
+    name = "rides_reload_check"
+    recs = rides.ride_records(spark, tables("sf0.01"))
+    first = rides.load_dataset(spark, recs, name, os.path.join(scratch, "ds"))
+    second = rides.load_dataset(spark, recs, name, os.path.join(scratch, "ds"))
+    table = rides.read_rides(spark, name, with_load_id=True)
+    assert first.rows == second.rows and table.count() == second.rows["rides"]
+    assert {r[0] for r in table.select("_load_id").distinct().collect()} == {second.load_id}
+    assert spark.table(f"{name}._loads").count() == 2
+    spark.sql(f"DROP DATABASE {name} CASCADE")
