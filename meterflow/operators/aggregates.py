@@ -45,15 +45,3 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
-
-
-def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
-
-    The one-row side is broadcast and joined on a constant key, which keeps
-    the plan a hash join of bounded size rather than a nested-loop product.
-    """
-    key = "__total_key"
-    left = df.withColumn(key, F.lit(1))
-    right = F.broadcast(total.withColumn(key, F.lit(1)))
-    return left.join(right, key, "inner").drop(key)

@@ -141,22 +141,19 @@ def write_day_partitioned(
     name: str,
     day_source: str,
     cluster_by: list[str],
-    partitions: int | None = None,
 ) -> DataFrame:
     """Rewrite ``df`` as table ``name`` partitioned by the calendar day of ``day_source``.
 
-    Rows are range-partitioned by (day, cluster columns, row hash) and sorted
-    within each task by day and cluster columns, so each day's files hold
-    rows clustered by the cluster columns and Parquet min/max statistics can
-    skip row groups. The row hash lets a hot day (or day and vendor) spread
-    over several tasks instead of landing in one.
+    Rows are shuffled by day with a ``rebalance`` hint: adaptive execution
+    then cuts the shuffle into tasks of the advisory size, splitting a hot day
+    over several tasks and merging quiet days, so output files come out evenly
+    sized whatever the skew. Each task sorts its rows by day and the cluster
+    columns, so every file holds rows clustered by those columns and Parquet
+    min/max statistics can skip row groups.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     with_day = df.withColumn(DAY_PARTITION, calendar_day(F.col(day_source)))
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    laid_out = with_day.repartitionByRange(n, F.col(DAY_PARTITION), *[F.col(c) for c in cluster_by], spread)
-    laid_out = laid_out.sortWithinPartitions(DAY_PARTITION, *cluster_by)
+    laid_out = with_day.hint("rebalance", DAY_PARTITION).sortWithinPartitions(DAY_PARTITION, *cluster_by)
     laid_out.write.mode("overwrite").format("parquet").partitionBy(DAY_PARTITION).saveAsTable(name)
     return read_day_partitioned(spark, name, df.columns)
 

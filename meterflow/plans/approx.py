@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from meterflow.feeds import FHV, SOURCE_FILE, YELLOW
 from meterflow.functions.timeparts import elapsed_minutes, month_of_file
-from meterflow.operators.aggregates import attach_total
 from meterflow.plans.trip_analytics import clean_base
 from meterflow.sources.catalog import TripTables
 
@@ -79,11 +78,14 @@ def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def frequent_values(df: DataFrame, key: str, share: float) -> DataFrame:
-    """Values of ``key`` holding at least ``share`` of all rows, with their counts."""
+    """Values of ``key`` holding at least ``share`` of all rows, with their counts.
+
+    The row total is a scalar subquery: Spark computes it in its own small job
+    and filters the per-value counts with it, without joining anything.
+    """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("trip_count"))
-    total = df.agg(F.count(F.lit(1)).alias("__n"))
-    both = attach_total(counts, total)
-    return both.where(F.col("trip_count") >= F.lit(share) * F.col("__n")).select(key, "trip_count")
+    total = df.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("trip_count") >= F.lit(share) * total)
 
 
 def approx_top_pickup_zones(spark: SparkSession, tables_dir: str, share: float = 0.02) -> DataFrame:

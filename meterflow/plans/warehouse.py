@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from meterflow.config import fresh_database, work_dir
 from meterflow.feeds import YELLOW
-from meterflow.operators.aggregates import attach_total
 from meterflow.operators.filters import time_closed
 from meterflow.operators.tables import (
     closed_range_on_day_table,
@@ -168,9 +167,13 @@ def layout_answers(spark: SparkSession, wh: Warehouse, layout: str) -> DataFrame
         table = read_day_partitioned(spark, wh.partitioned, wh.columns)
     else:
         table = spark.table(wh.external if layout == "external" else wh.plain)
-    totals = table.agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct("PULocationID").alias("distinct_pickups"))
-    vendors = window_rows(spark, wh, layout).agg(F.countDistinct("VendorID").alias("vendors_window"))
-    return attach_total(totals, vendors).select(F.lit(layout).alias("layout"), "row_count", "distinct_pickups", "vendors_window")
+    vendors = window_rows(spark, wh, layout).select(F.countDistinct("VendorID")).scalar()
+    return table.agg(
+        F.lit(layout).alias("layout"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.countDistinct("PULocationID").alias("distinct_pickups"),
+        vendors.alias("vendors_window"),
+    )
 
 
 def yellow_warehouse_relayout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,8 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from meterflow.operators.aggregates import attach_total
-
 RECORDS_SCHEMA = "page_number bigint, position int, record string"
 
 
@@ -140,9 +138,9 @@ def pages_from_fetch_log(log: DataFrame, ok_status: int = 200) -> DataFrame:
     after_gap = present.select((F.col("p") + 1).alias("p")).join(present, "p", "left_anti")
     first_absent = present.sparkSession.range(1).select(F.lit(1).cast("bigint").alias("p")).join(present, "p", "left_anti")
     empties = per_page.where(F.col("n_records") == 0).select(F.col("page_number").alias("p"))
-    stop = after_gap.unionByName(first_absent).unionByName(empties).agg(F.min("p").alias("stop_page"))
+    stop = after_gap.unionByName(first_absent).unionByName(empties).select(F.min("p")).scalar()
 
-    pages = attach_total(per_page, stop).where(F.col("page_number") < F.col("stop_page"))
+    pages = per_page.where(F.col("page_number") < stop)
     checked_body = F.when(
         failed, F.raise_error(F.concat(F.lit("fetch of page "), F.col("page_number").cast("string"), F.lit(" failed")))
     ).otherwise(F.col("body"))
