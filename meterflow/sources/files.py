@@ -44,23 +44,23 @@ def read_csv_text(
     """CSV files with a header, every field as text, tagged with ``source_file``.
 
     Only empty fields are NULL, unless ``null_tokens`` lists more texts (such
-    as ``N/A``) to read as NULL. With ``columns`` the header must name exactly
-    those columns in that order, and a file that differs raises instead of
-    binding columns by position.
+    as ``N/A``) to read as NULL. With ``columns`` the header of every file
+    must name exactly those columns in that order; a file that differs raises
+    instead of binding columns by position.
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
     if columns is not None:
         schema = StructType([StructField(c, StringType(), True) for c in columns])
         reader = reader.schema(schema).option("enforceSchema", False)
     df = reader.csv(paths)
-    if columns is None:
-        df = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns], "_metadata")
-    out = df.select(*[F.col(f"`{c}`") for c in (columns or [c for c in df.columns if c != "_metadata"])],
-                    F.col("_metadata.file_name").alias(SOURCE_FILE))
-    for token in null_tokens or []:
-        out = out.select(*[F.when(F.col(f"`{c}`") == F.lit(token), F.lit(None).cast("string")).otherwise(F.col(f"`{c}`")).alias(c)
-                           if c != SOURCE_FILE else F.col(c) for c in out.columns])
-    return out
+    names = columns or df.columns
+    tokens = null_tokens or []
+
+    def text(c: str):
+        col = F.col(f"`{c}`").cast("string")
+        return F.when(col.isin(tokens), F.lit(None).cast("string")).otherwise(col) if tokens else col
+
+    return df.select(*[text(c).alias(c) for c in names], F.col("_metadata.file_name").alias(SOURCE_FILE))
 
 
 def read_csv_inferred(spark: SparkSession, paths: list[str], sampling_ratio: float = 1.0) -> DataFrame:
