@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterflow.config import shared_root
 from meterflow.functions.timeparts import calendar_day
 from meterflow.operators.filters import day_span, time_closed
 
@@ -125,10 +126,7 @@ def reliable_copy(df: DataFrame) -> DataFrame:
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
-        sc.setCheckpointDir(folder)
+        sc.setCheckpointDir(shared_root(df.sparkSession) + "/checkpoints")
     return df.checkpoint(eager=True)
 
 
