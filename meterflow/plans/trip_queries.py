@@ -202,7 +202,10 @@ def zone_pickups_by_tip(
     picked = trips.where(time_half_open(pickup, start, end))
     out = lookup(picked, pick_dim, "PULocationID", "LocationID", {"Zone": "pickup_zone"})
     out = lookup(out, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"})
-    return out.select(*columns, "pickup_zone", "dropoff_zone").orderBy(F.desc_nulls_first("tip_amount"))
+    # Columns after the tip only break ties, so that a very common tip value
+    # (say 0) can be spread over several range partitions of the sort.
+    tie_breaks = [F.asc_nulls_last(c) for c in (pickup, "total_amount", "PULocationID", "DOLocationID")]
+    return out.select(*columns, "pickup_zone", "dropoff_zone").orderBy(F.desc_nulls_first("tip_amount"), *tie_breaks)
 
 
 def green_zone_pickups_by_tip(

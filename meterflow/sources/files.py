@@ -11,6 +11,8 @@ one large month over many tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,21 +20,28 @@ from pyspark.sql.types import StringType, StructField, StructType
 from meterflow.feeds import SOURCE_FILE, FeedSpec
 
 
-def existing_paths(spark: SparkSession, paths: list[str]) -> tuple[list[str], list[str]]:
-    """Split ``paths`` into those present in storage and those missing.
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all files below ``folder`` (recursively), via Spark's file listing.
+
+    Only file metadata is read (the ``binaryFile`` source loads no content
+    unless asked), and Spark lists large folders in parallel.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return [r.path for r in listing.select("path").collect()]
+
+
+def present_months(spark: SparkSession, folder: str, spec: FeedSpec, months: list[str]) -> tuple[list[str], list[str]]:
+    """Split ``months`` into those with a monthly file below ``folder`` and those without.
 
-    Uses the Hadoop file system of each path, so it works for local folders
-    and object stores alike; wildcards count as present when they match.
+    A monthly file may be a plain file or a directory of part files named like
+    the file, as Spark writes one.
     """
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    present, missing = [], []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        matches = fs.globStatus(hp)
-        (present if matches is not None and len(matches) > 0 else missing).append(p)
-    return present, missing
+    names = "|".join(re.escape(spec.file_name(m)) for m in months)
+    found = set()
+    for path in list_files(spark, folder):
+        found.update(re.findall(rf"/({names})(?:/|$)", path))
+    present = [m for m in months if spec.file_name(m) in found]
+    return present, [m for m in months if m not in present]
 
 
 def read_csv_text(
@@ -100,11 +109,10 @@ def read_months(
     Returns the rows (``None`` when no month is present) and the list of
     months whose file is missing, so the caller can report the gaps.
     """
-    paths = monthly_paths(folder, spec, months)
-    present, missing = existing_paths(spark, paths)
-    missing_months = [m for m, p in zip(months, paths) if p in missing]
+    present, missing_months = present_months(spark, folder, spec, months)
     if not present:
         return None, missing_months
+    paths = monthly_paths(folder, spec, present)
     if spec.file_suffix.endswith(".parquet"):
-        return read_parquet_files(spark, present), missing_months
-    return read_csv_text(spark, present, spec.columns if text else None), missing_months
+        return read_parquet_files(spark, paths), missing_months
+    return read_csv_text(spark, paths, spec.columns if text else None), missing_months
