@@ -379,3 +379,49 @@ MASTER_APPEND_KEEP_DUPLICATES_SQL = """
 SELECT source_file AS file_name,
        count(*) * CASE WHEN source_file = (SELECT min(source_file) FROM green_trips) THEN 2 ELSE 1 END AS row_count
 FROM green_trips GROUP BY 1"""
+
+
+# --- end-to-end reconciliation --------------------------------------------------------
+
+
+def reconcile_load(spark: SparkSession, rows: DataFrame, spec: FeedSpec, lake_dir: str, database: str) -> DataFrame:
+    """Per monthly file: rows in the input, in its lake object and in the master.
+
+    Loads the files (landing, registration, consolidation) and then counts each
+    stage in one grouped pass per stage; ``consistent`` is true when all three
+    agree. Files are never dropped from the report: a stage that lost a file
+    shows 0 there.
+    """
+    load = load_master(spark, rows, spec, lake_dir, database)
+    source = rows.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("source_rows"))
+    landed = read_landed(spark, f"{lake_dir.rstrip('/')}/raw/{spec.name}").groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("lake_rows")
+    )
+    master = read_master(spark, load.master, spec).groupBy(F.col(FILE_NAME).alias(SOURCE_FILE)).agg(
+        F.count(F.lit(1)).alias("master_rows")
+    )
+    out = source.join(landed, SOURCE_FILE, "full").join(master, SOURCE_FILE, "full")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("source_rows", "lake_rows", "master_rows")]
+    out = out.select(F.lit(spec.name).alias("feed"), F.col(SOURCE_FILE).alias("file_name"), *counts)
+    return out.withColumn(
+        "consistent", (F.col("source_rows") == F.col("lake_rows")) & (F.col("lake_rows") == F.col("master_rows"))
+    )
+
+
+def feed_month_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every feed into fresh masters and reconcile row counts per monthly file."""
+    root = work_dir(spark, "feed_month_reconciliation")
+    db = fresh_database(spark, "reconcile", root + "/warehouse")
+    t = TripTables(spark, tables_dir)
+    parts = [reconcile_load(spark, t.raw_trips(spec), spec, root + "/lake", db) for spec in (YELLOW, GREEN, FHV)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+FEED_MONTH_RECONCILIATION_SQL = """
+WITH f AS (
+  SELECT 'yellow' AS feed, source_file FROM yellow_trips
+  UNION ALL SELECT 'green', source_file FROM green_trips
+  UNION ALL SELECT 'fhv', source_file FROM fhv_trips)
+SELECT feed, source_file AS file_name, count(*) AS source_rows, count(*) AS lake_rows, count(*) AS master_rows,
+       true AS consistent
+FROM f GROUP BY 1, 2"""

@@ -476,3 +476,37 @@ FROM yellow_trips y
 JOIN taxi_zones pz ON y.PULocationID = pz.LocationID
 JOIN taxi_zones dz ON y.DOLocationID = dz.LocationID
 GROUP BY 1, 2"""
+
+
+# --- speed by hour of day -----------------------------------------------------------
+
+
+def hourly_speed(trips: DataFrame, pickup: str, dropoff: str) -> DataFrame:
+    """Per pickup hour of day: trips with a positive duration and distance, and their speed.
+
+    ``mean_mph`` is total distance over total driving hours (a trip-weighted
+    mean would let a few very short trips dominate).
+    """
+    seconds = F.timestamp_diff("SECOND", F.col(pickup), F.col(dropoff))
+    moving = trips.where((seconds > 0) & (F.col("trip_distance") > 0))
+    out = moving.groupBy(F.hour(pickup).alias("hour")).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum("trip_distance").alias("total_distance"),
+        (F.sum(seconds) / F.lit(3600.0)).alias("total_hours"),
+    )
+    return out.withColumn("mean_mph", F.col("total_distance") / F.col("total_hours"))
+
+
+def hourly_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow trip speed by pickup hour of day, over trips that moved."""
+    return hourly_speed(TripTables(spark, tables_dir).yellow(), YELLOW.pickup, YELLOW.dropoff)
+
+
+HOURLY_SPEED_PROFILE_SQL = """
+WITH m AS (
+  SELECT hour(tpep_pickup_datetime) AS hour, trip_distance,
+         date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS s
+  FROM yellow_trips)
+SELECT CAST(hour AS INTEGER) AS hour, count(*) AS trip_count, sum(trip_distance) AS total_distance,
+       sum(s) / 3600.0 AS total_hours, sum(trip_distance) / (sum(s) / 3600.0) AS mean_mph
+FROM m WHERE s > 0 AND trip_distance > 0 GROUP BY 1"""

@@ -132,3 +132,7 @@ def test_create_master_if_absent_keeps_existing(spark, scratch):
 )
 def test_matches_sql(spark, func, sql):
     assert_matches_sql(func(spark, tables("sf0.01")), tables("sf0.01"), sql)
+
+
+def test_reconciliation_matches_sql(spark):
+    assert_matches_sql(lake.feed_month_reconciliation(spark, tables("odd")), tables("odd"), lake.FEED_MONTH_RECONCILIATION_SQL)

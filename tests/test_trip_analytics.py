@@ -63,3 +63,8 @@ def test_top_tipped_plan_limits_before_shuffle(spark):
     df = a.top_tipped_trips_per_zone(spark, tables("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_hourly_speed_matches_sql(spark, sf):
+    assert_matches_sql(a.hourly_speed_profile(spark, tables(sf)), tables(sf), a.HOURLY_SPEED_PROFILE_SQL)
