@@ -356,7 +356,7 @@ def month_table_name(prefix: str, month: Column) -> Column:
     return F.concat(F.lit(prefix), table_month(month))
 
 
-# DuckDB reference queries over the stored tables.
+# DuckDB queries stating the expected results over the stored tables.
 
 def _master_sql(columns: list[str], source: str) -> str:
     return f"SELECT source_file AS file_name, {', '.join(columns)} FROM {source}"

@@ -7,6 +7,7 @@ from meterflow.functions.casting import conform
 
 
 def _typed(spark, values, dtype, name="x"):
+    """Type made-up text values for the test with one declared column."""
     df = spark.createDataFrame([(v,) for v in values], f"{name} string")
     return [r[0] for r in conform(df, StructType([StructField(name, dtype)])).collect()]
 

@@ -1,13 +1,13 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterflow.config import fresh_database
 from meterflow.operators import tables as t
 
 
 def _df(spark, rows):
+    """Made-up keyed rows for the test."""
     return spark.createDataFrame(rows, "k bigint, v string, part string")
 
 

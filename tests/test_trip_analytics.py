@@ -49,6 +49,7 @@ def test_distance_bands_edges(spark):
 
 
 def test_base_cleaning_merges_case_and_blanks(spark):
+    # made-up base numbers for the test, differing only in case and blanks
     df = spark.createDataFrame(
         [(" b70412", "fhv_tripdata_2019-05.csv.gz", 1, "B70412 "), ("B70412 ", "fhv_tripdata_2019-05.csv.gz", None, "b99999")],
         "dispatching_base_num string, source_file string, SR_Flag bigint, Affiliated_base_number string",

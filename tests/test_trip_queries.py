@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from meterflow.plans import trip_queries as q
 from conftest import tables
-from oracle import assert_matches_sql, duck_rows
+from oracle import assert_matches_sql
 
 
 @pytest.mark.parametrize(
@@ -46,6 +46,7 @@ def test_pickups_by_tip_sorts_null_tips_first(spark):
 
 
 def test_revenue_threshold_keeps_equal_sum(spark):
+    # made-up trips and zones for the test; two ids share one zone name
     trips = spark.createDataFrame(
         [(1, "2024-03-01 10:00:00", 6000.10), (2, "2024-03-01 11:00:00", 6999.90), (3, "2024-03-01 12:00:00", 5.0)],
         "PULocationID bigint, t string, total_amount double",
