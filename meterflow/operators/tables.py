@@ -17,7 +17,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -193,6 +193,26 @@ def merge_upsert(target: DataFrame, staged: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(staged.select(*target.columns))
 
 
+#: Most partition values a filter lists literally; beyond it a semi-join is used.
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def partition_values_filter(rows: DataFrame, column: str) -> Column:
+    """Predicate selecting the partitions ``column`` takes in ``rows``.
+
+    The distinct values are listed literally so that Spark prunes the other
+    partitions at planning time (a join would not prune them). The list is
+    bounded; beyond the bound the predicate keeps every partition, which is
+    still correct (untouched partitions are rewritten unchanged), only slower.
+    """
+    values = [r[0] for r in rows.select(column).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
+    if len(values) > MAX_LISTED_PARTITIONS:
+        return F.lit(True)
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present)
+    return cond | F.col(column).isNull() if None in values else cond
+
+
 def upsert_into(spark: SparkSession, name: str, staged: DataFrame, keys: list[str], partition_by: str | None = None) -> None:
     """Upsert ``staged`` into table ``name`` by ``keys`` and write the result back.
 
@@ -201,12 +221,9 @@ def upsert_into(spark: SparkSession, name: str, staged: DataFrame, keys: list[st
     alone. The merged rows are checkpointed first, because the write replaces
     files the merge reads.
     """
-    from meterflow.operators.joins import bounded_broadcast
-
     target = spark.table(name)
     if partition_by:
-        touched = bounded_broadcast(staged.select(partition_by).distinct())
-        target = target.join(touched, partition_by, "left_semi")
+        target = target.where(partition_values_filter(staged, partition_by))
     merged = reliable_copy(merge_upsert(target, staged, keys))
     if partition_by:
         overwrite_partitions(merged, name)

@@ -64,3 +64,23 @@ def test_overwrite_partitions_keeps_others(spark, scratch):
     _df(spark, [(1, "a", "p1"), (2, "b", "p2")]).write.format("parquet").partitionBy("part").saveAsTable(name)
     t.overwrite_partitions(_df(spark, [(9, "z", "p1")]), name)
     assert sorted(tuple(r) for r in spark.table(name).select("k", "v", "part").collect()) == [(2, "b", "p2"), (9, "z", "p1")]
+
+
+def test_upsert_reads_only_touched_partitions(spark, scratch):
+    db = fresh_database(spark, "t", os.path.join(scratch, "wh"))
+    name = f"{db}.wide"
+    rows = [(i, "v", f"p{i % 5}") for i in range(50)]
+    _df(spark, rows).write.format("parquet").partitionBy("part").saveAsTable(name)
+    staged = _df(spark, [(3, "w", "p3")])
+    picked = spark.table(name).where(t.partition_values_filter(staged, "part"))
+    assert len(picked.inputFiles()) < len(spark.table(name).inputFiles())
+    assert {r.part for r in picked.select("part").distinct().collect()} == {"p3"}
+
+
+def test_upsert_without_partition_list_is_still_correct(spark, scratch, monkeypatch):
+    monkeypatch.setattr(t, "MAX_LISTED_PARTITIONS", 0)
+    db = fresh_database(spark, "t", os.path.join(scratch, "wh"))
+    name = f"{db}.keyed"
+    _df(spark, [(1, "a", "p1"), (2, "b", "p2")]).write.format("parquet").partitionBy("part").saveAsTable(name)
+    t.upsert_into(spark, name, _df(spark, [(2, "B", "p2"), (3, "c", "p1")]), ["k"], partition_by="part")
+    assert sorted(tuple(r) for r in spark.table(name).select("k", "v", "part").collect()) == [(1, "a", "p1"), (2, "B", "p2"), (3, "c", "p1")]
