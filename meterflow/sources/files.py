@@ -49,13 +49,17 @@ def read_csv_text(
     paths: list[str],
     columns: list[str] | None = None,
     null_tokens: list[str] | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """CSV files with a header, every field as text, tagged with ``source_file``.
 
     Only empty fields are NULL, unless ``null_tokens`` lists more texts (such
     as ``N/A``) to read as NULL. With ``columns`` the header of every file
     must name exactly those columns in that order; a file that differs raises
-    instead of binding columns by position.
+    instead of binding columns by position. With ``spread`` the rows are
+    rebalanced right after the read, so the typing and writing that follow run
+    in many evenly sized tasks even when one large gzip file was read by a
+    single task.
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
     if columns is not None:
@@ -69,7 +73,8 @@ def read_csv_text(
         col = F.col(f"`{c}`").cast("string")
         return F.when(col.isin(tokens), F.lit(None).cast("string")).otherwise(col) if tokens else col
 
-    return df.select(*[text(c).alias(c) for c in names], F.col("_metadata.file_name").alias(SOURCE_FILE))
+    out = df.select(*[text(c).alias(c) for c in names], F.col("_metadata.file_name").alias(SOURCE_FILE))
+    return out.hint("rebalance") if spread else out
 
 
 def read_csv_inferred(spark: SparkSession, paths: list[str], sampling_ratio: float = 1.0) -> DataFrame:
@@ -102,7 +107,7 @@ def monthly_paths(folder: str, spec: FeedSpec, months: list[str]) -> list[str]:
 
 
 def read_months(
-    spark: SparkSession, folder: str, spec: FeedSpec, months: list[str], text: bool = True
+    spark: SparkSession, folder: str, spec: FeedSpec, months: list[str], text: bool = True, spread: bool = False
 ) -> tuple[DataFrame | None, list[str]]:
     """Read a feed's files for ``months`` in one scan, skipping missing months.
 
@@ -115,4 +120,4 @@ def read_months(
     paths = monthly_paths(folder, spec, present)
     if spec.file_suffix.endswith(".parquet"):
         return read_parquet_files(spark, paths), missing_months
-    return read_csv_text(spark, paths, spec.columns if text else None), missing_months
+    return read_csv_text(spark, paths, spec.columns if text else None, spread=spread), missing_months

@@ -87,3 +87,11 @@ def test_null_tokens(spark, scratch):
     assert kept.Zone == "N/A"
     nulled = files.read_csv_text(spark, path, null_tokens=["N/A"]).where("LocationID = '264'").first()
     assert nulled.Zone is None and nulled.Borough == "Unknown"
+
+
+def test_spread_read_keeps_rows(spark, green_files):
+    raw, folder, months = green_files
+    plain, _ = files.read_months(spark, folder, GREEN, months)
+    spread, _ = files.read_months(spark, folder, GREEN, months, spread=True)
+    assert "Rebalance" in spread._jdf.queryExecution().optimizedPlan().toString()
+    assert spread.exceptAll(plain).count() == 0 and plain.exceptAll(spread).count() == 0
