@@ -45,5 +45,17 @@ def band_open_closed(column: str | Column, low: float, high: float) -> Column:
 
 
 def equals(column: str | Column, value) -> Column:
-    """Exact equality, with no tolerance for doubles."""
+    """Exact equality, with no tolerance for doubles; zero also matches ``-0.0``."""
+    if isinstance(value, float) and value == 0.0:
+        return is_zero(column)
     return _col(column) == F.lit(value)
+
+
+def is_zero(column: str | Column) -> Column:
+    """``column`` equals zero, negative zero included.
+
+    Written as ``abs(column) = 0`` so the test runs on every row: pushed down as
+    ``column = 0``, Parquet statistics and dictionaries tell ``-0.0`` from
+    ``0.0`` and could skip row groups holding only negative zeros.
+    """
+    return F.abs(_col(column)) == F.lit(0.0)

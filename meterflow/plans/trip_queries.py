@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterflow.feeds import GREEN, YELLOW
 from meterflow.operators.aggregates import money_sum
-from meterflow.operators.filters import band_open_closed, equals, time_half_open
+from meterflow.operators.filters import band_open_closed, equals, is_zero, time_half_open
 from meterflow.operators.joins import bounded_broadcast, lookup
 from meterflow.sources.catalog import TripTables
 
@@ -243,7 +243,7 @@ ORDER BY g.tip_amount DESC NULLS FIRST"""
 def yellow_zero_fare_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every yellow trip whose fare is exactly zero (negative zero included)."""
     yellow = TripTables(spark, tables_dir).yellow()
-    return yellow.where(F.col("fare_amount") == F.lit(0.0))
+    return yellow.where(is_zero("fare_amount"))
 
 
 YELLOW_ZERO_FARE_TRIPS_SQL = "SELECT * FROM yellow_trips WHERE fare_amount = 0"

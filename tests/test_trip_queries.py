@@ -54,3 +54,16 @@ def test_revenue_threshold_keeps_equal_sum(spark):
     zones = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "LocationID bigint, Zone string")
     out = q.zone_revenue_over_threshold(trips, zones, "t", "2024-03-01", "2024-03-02", 13000.0).collect()
     assert [(r.Zone, r.total_amount) for r in out] == [("A", 13000.0)]
+
+
+def test_zero_fares_include_negative_zero_in_any_row_group(spark, scratch):
+    import os
+
+    from meterflow.operators.filters import equals, is_zero
+
+    path = os.path.join(scratch, "fares")
+    # made-up fares for the test: a file whose only row group holds negatives and negative zeros
+    spark.createDataFrame([(-5.0,), (-0.0,), (-0.0,)], "fare_amount double").coalesce(1).write.parquet(path)
+    df = spark.read.parquet(path)
+    assert df.where(is_zero("fare_amount")).count() == 2
+    assert df.where(equals("fare_amount", 0.0)).count() == 2
