@@ -1,0 +1 @@
+"""Reusable DataFrame operators: filters, lookup joins, aggregates, table operations."""

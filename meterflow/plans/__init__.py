@@ -1,0 +1,2 @@
+"""The jobs: trip questions, grouped reports, quality reports, sketches, lake
+loads, warehouse layouts, database loads and the rides dataset."""

@@ -1,0 +1,2 @@
+"""Readers: folders of trip tables, monthly CSV/Parquet files, JDBC databases,
+paged JSON APIs."""
