@@ -204,7 +204,7 @@ def zone_pickups_by_tip(
     out = lookup(out, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"})
     # Columns after the tip only break ties, so that a very common tip value
     # (say 0) can be spread over several range partitions of the sort.
-    tie_breaks = [F.asc_nulls_last(c) for c in (pickup, "total_amount", "PULocationID", "DOLocationID")]
+    tie_breaks = [F.asc_nulls_last(c) for c in (pickup, "total_amount", "PULocationID", "DOLocationID") if c in out.columns]
     return out.select(*columns, "pickup_zone", "dropoff_zone").orderBy(F.desc_nulls_first("tip_amount"), *tie_breaks)
 
 
