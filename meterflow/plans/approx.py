@@ -1,8 +1,9 @@
 """Approximate answers that stay cheap at any scale.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task
-  keeps a fixed-size register array per group, so memory and shuffle do not
-  grow with the number of distinct values.
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): each task
+  keeps one sketch per group, sparse while a group has few values and at most
+  2^lgK registers after, so memory and shuffle do not grow with the number of
+  distinct values; sketches from all tasks merge before the estimate.
 * Quantiles use Spark's mergeable quantile summaries (``percentile_approx``):
   every returned value is a real value of the group, whose rank is within
   ``1/accuracy`` of the group size of the exact rank.
@@ -23,13 +24,10 @@ from meterflow.functions.timeparts import elapsed_minutes, month_of_file
 from meterflow.plans.trip_analytics import clean_base
 from meterflow.sources.catalog import TripTables
 
-#: Relative standard deviation asked of distinct-count sketches. Spark sizes
-#: the register array from it (2^p registers, p = ceil(2 log2(1.106 / rsd)));
-#: the true standard error is 1.04 / sqrt(2^p).
-#: 0.008 gives p = 15: an error of 0.57% at large counts, and at small counts
-#: (a few dozen values per group) two values share a register with under 1%
-#: probability, so one lost value rarely moves the estimate.
-DISTINCT_RSD = 0.008
+#: log2 of the register count of distinct-count sketches. 2^15 registers give a
+#: relative standard error near 0.6%: within 2% with well over 95%
+#: probability. Groups with few values stay in the sketch's exact list mode.
+SKETCH_LG_K = 15
 #: Accuracy of quantile summaries: rank error at most 1/10000 of the group.
 QUANTILE_ACCURACY = 10_000
 
@@ -46,12 +44,17 @@ def row_identity(df: DataFrame, columns: list[str]) -> Column:
     return F.xxhash64(*[F.col(f"`{c}`") for c in columns], mask)
 
 
-def distinct_rows_per_file(stored: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(column: Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated number of different non-NULL values, as bigint."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("bigint")
+
+
+def distinct_rows_per_file(stored: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per file: exact rows and an estimate of the number of different rows."""
     cols = [c for c in stored.columns if c != SOURCE_FILE]
     ident = row_identity(stored, cols)
     return stored.groupBy(SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(ident, rsd).alias("distinct_trips")
+        F.count(F.lit(1)).alias("rows"), distinct_estimate(ident, lg_k).alias("distinct_trips")
     )
 
 
@@ -106,13 +109,13 @@ def approx_fare_percentiles_by_month(spark: SparkSession, tables_dir: str) -> Da
     return fare_quartiles(TripTables(spark, tables_dir).yellow().select(SOURCE_FILE, "fare_amount"))
 
 
-def bases_per_zone(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def bases_per_zone(trips: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per for-hire pickup zone: exact trips and estimated different bases."""
     base = clean_base(F.col("dispatching_base_num"))
     return (
         trips.where(F.col(FHV.pickup_zone).isNotNull())
         .groupBy(FHV.pickup_zone)
-        .agg(F.count(F.lit(1)).alias("trip_count"), F.approx_count_distinct(base, rsd).alias("bases"))
+        .agg(F.count(F.lit(1)).alias("trip_count"), distinct_estimate(base, lg_k).alias("bases"))
     )
 
 
@@ -123,4 +126,4 @@ def approx_distinct_bases_per_zone(spark: SparkSession, tables_dir: str) -> Data
 def approx_distinct_pickup_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of different non-NULL yellow pickup zone ids."""
     yellow = TripTables(spark, tables_dir).yellow()
-    return yellow.agg(F.approx_count_distinct("PULocationID", DISTINCT_RSD).alias("distinct_pickups"))
+    return yellow.agg(distinct_estimate(F.col("PULocationID")).alias("distinct_pickups"))

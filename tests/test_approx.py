@@ -16,7 +16,7 @@ def _duck(sf, sql):
     return con.sql(sql).fetchall()
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_trips_by_file_within_two_percent(spark, sf):
     exact = {}
     for t in ["yellow_trips", "green_trips", "fhv_trips"]:
