@@ -31,7 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from meterflow.config import fresh_database, work_dir
 from meterflow.feeds import FILE_NAME, GREEN, SOURCE_FILE, YELLOW, FHV, FeedSpec
-from meterflow.functions.timeparts import month_of_file, table_month
+from meterflow.functions.timeparts import month_of_file
 from meterflow.operators.tables import (
     create_external_table,
     create_table_if_absent,
@@ -351,11 +351,6 @@ def create_master_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_master(spark, name, GREEN)
 
 
-def month_table_name(prefix: str, month: Column) -> Column:
-    """``<prefix>yyyy_MM`` for a ``yyyy-MM`` label."""
-    return F.concat(F.lit(prefix), table_month(month))
-
-
 # DuckDB queries stating the expected results over the stored tables.
 
 def _master_sql(columns: list[str], source: str) -> str:
