@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.feeds import GREEN, YELLOW
@@ -66,3 +67,37 @@ def test_rides_stream_skips_repeated_and_failed(spark, scratch):
     assert got == [(1, "VTX", 5.0), (2, "CMT", 7.5), (2, "DDS", None)]
     row = rides_stream.read_ingested(spark, out).where("page_number = 1").first()
     assert str(row.trip_pickup_date_time) == "2009-06-01 10:00:00"
+
+
+def test_zone_revenue_stream_restart_matches_batch(spark, scratch):
+    tables_ = TripTables(spark, tables("sf0.001"))
+    rows = tables_.raw_trips(GREEN)
+    files = sorted(r[0] for r in rows.select("source_file").distinct().collect())
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    _land(rows, GREEN, landing, files[10:])
+    agg = monthly.zone_revenue_stream(monthly.typed_stream(spark, landing, GREEN, 4), tables_.zones(), GREEN.pickup)
+    monthly.run_complete_aggregate(agg, out, ck)
+    _land(rows, GREEN, landing, files[:10])  # earlier months arrive after a restart
+    monthly.run_complete_aggregate(agg, out, ck)
+    got = {(r.Zone, r.day): (r.trip_count, r.total_amount) for r in monthly.finish_zone_revenue(spark.read.parquet(out)).collect()}
+    typed = tables_.green()
+    zones = tables_.zones()
+    joined = typed.join(zones, typed.PULocationID == zones.LocationID)
+    want = {
+        (r.Zone, r.day): (r.n, r.total)
+        for r in joined.groupBy("Zone", F.to_date(GREEN.pickup).alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), (F.sum(F.round(F.col("total_amount") * 100).cast("bigint")) / 100.0).alias("total"))
+        .collect()
+    }
+    assert got == want
+
+
+def test_master_stream_fails_on_bad_text(spark, scratch):
+    rows = TripTables(spark, tables("sf0.001")).raw_trips(GREEN)
+    first = rows.where(F.col("source_file") == "green_tripdata_2019-01.csv.gz")
+    # deliberately corrupted value for the test: a fractional passenger count
+    bad = first.withColumn("passenger_count", F.lit("1.5"))
+    landing = os.path.join(scratch, "landing")
+    _land(bad, GREEN, landing, ["green_tripdata_2019-01.csv.gz"])
+    with pytest.raises(Exception, match="passenger_count"):
+        monthly.incremental_master_load(spark, landing, GREEN, os.path.join(scratch, "m"), os.path.join(scratch, "ck"))
