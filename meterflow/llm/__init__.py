@@ -1 +1,8 @@
 """Preparation of text corpora for language-model training, as Spark jobs."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors with the job, so the library need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
