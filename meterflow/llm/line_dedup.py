@@ -54,8 +54,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     stays null and counts one empty line; texts under three lines stay as they
     are. Rows equal in id and text are one document and keep the same lines.
     """
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", text_hash().alias("text_hash"))
-    found = attach(rows, repeated_windows(docs), "starts").select("row", "text", "starts", _lines().alias("lines"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash().alias("text_hash"))
+    joined = attach(rows, repeated_windows(docs), "starts").select("row", F.col("row.text").alias("text"), "starts")
+    found = joined.select("row", "text", "starts", _lines().alias("lines"))
     # What lies between one repeated window and the next is kept.
     gaps = F.transform(
         F.sequence(F.lit(0), F.size("starts")),
