@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
 #: Text bytes for each range of hashes; about two million words.
 RANGE_BYTES = 12 << 20
+#: Added to places whose hash very many chunks have.
+FREQUENT = 1 << 31
 
 
 class Places(NamedTuple):
@@ -33,10 +34,10 @@ class Places(NamedTuple):
 
 
 PACKED = "chunk bigint, part bigint, hashes binary, steps binary, indexed binary, docs array<struct<doc_id:bigint,text_hash:bigint,first:bigint>>"
-FOUND = "chunk bigint, places binary, docs array<struct<doc_id:bigint,text_hash:bigint,first:bigint>>"
+FOUND = "chunk bigint, places binary, alike binary, docs array<struct<doc_id:bigint,text_hash:bigint,first:bigint>>"
 DOCS = pa.list_(pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("first", pa.int64())]))
 PACKED_ARROW = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("hashes", pa.binary()), ("steps", pa.binary()), ("indexed", pa.binary()), ("docs", DOCS)])
-FOUND_ARROW = pa.schema([("chunk", pa.int64()), ("places", pa.binary()), ("docs", DOCS)])
+FOUND_ARROW = pa.schema([("chunk", pa.int64()), ("places", pa.binary()), ("alike", pa.binary()), ("docs", DOCS)])
 RESULT = "doc_id bigint, text_hash bigint, places binary"
 RESULT_ARROW = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("places", pa.binary())])
 
@@ -65,15 +66,50 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin = end
 
 
+def directory(batch: pa.RecordBatch, firsts: np.ndarray) -> list[dict]:
+    """The documents of a chunk and the number of each one's first place; the last entry ends the last document."""
+    keys = zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist(), firsts.tolist())
+    return [*({"doc_id": doc, "text_hash": text, "first": first} for doc, text, first in keys), {"first": int(firsts[-1])}]
+
+
+def by_document(found: DataFrame) -> DataFrame:
+    """Places that are numbered through chunks, dealt to the documents of the chunks."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        docs = next(r["docs"] for r in rows if r["docs"] is not None)
+        places = np.unique(np.concatenate([np.frombuffer(r["places"], "<u4") for r in rows]))
+        frequent = places[places >= FREQUENT] - FREQUENT
+        if len(frequent):
+            alike = np.concatenate([np.frombuffer(r["alike"], "<u4").reshape(2, -1) for r in rows if r["alike"]] or [np.zeros((2, 0), "<u4")], axis=1)
+            frequent = np.union1d(frequent, alike[0][np.isin(alike[1], frequent)])
+        usual = np.setdiff1d(places[places < FREQUENT], frequent).astype(np.int64)
+        numbers = np.concatenate([usual, frequent.astype(np.int64)])
+        marks = np.repeat([0, FREQUENT], [len(usual), len(frequent)])
+        order = np.argsort(numbers)
+        numbers, marks = numbers[order], marks[order]
+        edges = np.searchsorted(numbers, [d["first"] for d in docs])
+        out = [
+            {"doc_id": d["doc_id"], "text_hash": d["text_hash"], "places": (numbers[a:b] - d["first"] + marks[a:b]).astype("<u4").tobytes()}
+            for d, a, b in zip(docs, edges, edges[1:]) if b > a
+        ]
+        return pa.Table.from_pylist(out, RESULT_ARROW)
+
+    return found.groupBy("chunk").applyInArrow(gather, RESULT).dropDuplicates(["doc_id", "text_hash"])
+
+
 def _pack(chunk: int, places: Places, parts: int, width: int) -> tuple[list[dict], np.ndarray]:
-    """Rows for the places whose hash the chunk has once, or first; and the numbers of those that repeat in the chunk."""
+    """Rows for the places whose hash the chunk has once, or first.
+
+    Also the numbers of the places that repeat in the chunk, above the number of the place that stands for them in the rows.
+    """
     if not len(places.hashes):
-        return [], np.zeros(0, np.int64)
+        return [], np.zeros((2, 0), np.int64)
     order = np.argsort(places.hashes)
     ordered = places.hashes[order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     counts = np.diff(starts, append=len(ordered))
-    again = order[np.repeat(counts > 1, counts)]
+    again = np.stack([order, np.repeat(order[starts], counts)])[:, np.repeat(counts > 1, counts)]
     one = np.sort(order[starts])
     indexed = places.indexed.copy()
     if not indexed.all():
@@ -90,15 +126,16 @@ def _pack(chunk: int, places: Places, parts: int, width: int) -> tuple[list[dict
     return rows, places.numbers[again]
 
 
-def repeated_places(docs: DataFrame, places: Callable[[pa.RecordBatch], Places], text_bytes: int, width: int = 8) -> DataFrame:
+def repeated_places(docs: DataFrame, places: Callable[[pa.RecordBatch], Places], text_bytes: int, width: int = 8, frequent: int = 0) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``places`` of each document with a place whose hash another indexed place has.
 
     ``places`` come as packed 32-bit numbers, from 0 in each document and in
     order. Needs ``doc_id``, ``text_hash`` and ``text`` (binary, not null); the
     function ``places`` gets these and all other columns of ``docs``. It may number
-    up to 2**32 places in a chunk. With a ``width`` under 8 only so many bytes of the
+    up to 2**31 places in a chunk. With a ``width`` under 8 only so many bytes of the
     hashes within a range are compared, which takes less room and reports a few
-    places too many. ``text_bytes`` is the size of all texts.
+    places too many. ``text_bytes`` is the size of all texts. Places whose hash occurs
+    in more than ``frequent`` chunks, if given, have ``FREQUENT`` added.
     """
     parts = max(1, math.ceil(text_bytes / RANGE_BYTES))
 
@@ -107,41 +144,30 @@ def repeated_places(docs: DataFrame, places: Callable[[pa.RecordBatch], Places],
         for number, batch in enumerate(chunks(batches)):
             found = places(batch)
             rows, again = _pack(first + number, found, parts, width)
-            keys = zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist(), found.firsts.tolist())
-            texts = [{"doc_id": doc, "text_hash": text, "first": begin} for doc, text, begin in keys]
-            rows.append({"chunk": first + number, "part": -1 - first - number, "steps": np.sort(again).astype("<u4").tobytes(), "docs": [*texts, {"first": int(found.firsts[-1])}]})
+            alike = again.astype("<u4").tobytes() if frequent else None
+            rows.append({"chunk": first + number, "part": -1 - first - number, "steps": again[0].astype("<u4").tobytes(), "hashes": alike, "docs": directory(batch, found.firsts)})
             yield pa.RecordBatch.from_pylist(rows, PACKED_ARROW)
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         if rows[0]["docs"] is not None:
-            return pa.Table.from_pylist([{"chunk": r["chunk"], "places": r["steps"], "docs": r["docs"]} for r in rows], FOUND_ARROW)
+            return pa.Table.from_pylist([{"chunk": r["chunk"], "places": r["steps"], "alike": r["hashes"], "docs": r["docs"]} for r in rows], FOUND_ARROW)
         numbers = [np.cumsum(numbers_of(r["steps"], 4).astype(np.int64)) for r in rows]
         hashes = np.concatenate([numbers_of(r["hashes"], width) for r in rows])
         indexed = np.concatenate([np.unpackbits(np.frombuffer(r["indexed"], np.uint8), count=len(n)) for r, n in zip(rows, numbers)]).astype(np.int64)
         order = np.argsort(hashes)
         ordered = hashes[order]
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        others = np.empty(len(hashes), np.int64)
-        others[order] = np.repeat(np.add.reduceat(indexed[order], starts), np.diff(starts, append=len(ordered)))
+        counts = np.diff(starts, append=len(ordered))
+        others, often = np.empty(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+        others[order] = np.repeat(np.add.reduceat(indexed[order], starts), counts)
+        if frequent:
+            often[order] = np.repeat(np.where(counts > frequent, FREQUENT, 0), counts)
         found, out, at = others > indexed, [], 0
         for row, own in zip(rows, numbers):
-            if len(hit := own[found[at : at + len(own)]]):
+            if len(hit := (own + often[at : at + len(own)])[found[at : at + len(own)]]):
                 out.append({"chunk": row["chunk"], "places": hit.astype("<u4").tobytes()})
             at += len(own)
         return pa.Table.from_pylist(out, FOUND_ARROW)
 
-    def gather(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        docs_of = next(r["docs"] for r in rows if r["docs"] is not None)
-        found = np.unique(np.concatenate([np.frombuffer(r["places"], "<u4") for r in rows]).astype(np.int64))
-        firsts = np.array([d["first"] for d in docs_of])
-        edges = np.searchsorted(found, firsts)
-        out = [
-            {"doc_id": d["doc_id"], "text_hash": d["text_hash"], "places": (found[a:b] - d["first"]).astype("<u4").tobytes()}
-            for d, a, b in zip(docs_of, edges, edges[1:]) if b > a
-        ]
-        return pa.Table.from_pylist(out, RESULT_ARROW)
-
-    found = docs.mapInArrow(pack, PACKED).groupBy("part").applyInArrow(compare, FOUND)
-    return found.groupBy("chunk").applyInArrow(gather, RESULT).dropDuplicates(["doc_id", "text_hash"])
+    return by_document(docs.mapInArrow(pack, PACKED).groupBy("part").applyInArrow(compare, FOUND))

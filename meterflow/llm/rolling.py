@@ -59,3 +59,22 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     text_ends = np.cumsum([len(text) + 1 for text in texts])
     firsts = np.concatenate([[0], np.searchsorted(begin, text_ends)])
     return between(prefixes(data), begin, end), firsts
+
+
+def run_starts(firsts: np.ndarray, length: int) -> np.ndarray:
+    """Where runs of ``length`` begin that lie in one text; text i reaches from ``firsts[i]`` to ``firsts[i + 1]``."""
+    change = np.zeros(firsts[-1] + 1, np.int64)
+    np.add.at(change, firsts[:-1], 1)
+    np.add.at(change, np.maximum(firsts[1:] - length + 1, firsts[:-1]), -1)
+    return np.flatnonzero(np.cumsum(change)[:-1])
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
+    blocks = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
+    blocks[: len(values)] = values
+    blocks = blocks.reshape(-1, width)
+    so_far = np.minimum.accumulate(blocks, axis=1).ravel()
+    to_come = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    count = len(values) - width + 1
+    return np.minimum(to_come[:count], so_far[width - 1 : width - 1 + count])

@@ -19,26 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.llm.repeats import Places, repeated_places
-from meterflow.llm.rolling import between, prefixes, word_hashes
+from meterflow.llm.rolling import between, prefixes, run_starts, word_hashes
 from meterflow.llm.tables import attach, read_table, stored, text_hash
 
 WINDOW_WORDS = 35
 BLOCK_WORDS = (WINDOW_WORDS + 1) // 2
 
 
-def _runs(firsts: np.ndarray, length: int) -> np.ndarray:
-    """The words at which a run of ``length`` words of one text begins."""
-    fits = np.zeros(firsts[-1] + 1, np.int64)
-    ends = np.maximum(firsts[1:] - length + 1, firsts[:-1])
-    np.add.at(fits, firsts[:-1], 1)
-    np.add.at(fits, ends, -1)
-    return np.flatnonzero(np.cumsum(fits)[:-1])
-
-
 def probes(batch: pa.RecordBatch) -> Places:
     """All runs of ``BLOCK_WORDS`` words; those that start at a multiple of it are indexed."""
     words, firsts = word_hashes(batch.column("text").to_pylist())
-    begin = _runs(firsts, BLOCK_WORDS)
+    begin = run_starts(firsts, BLOCK_WORDS)
     own = begin - np.repeat(firsts[:-1], np.diff(np.searchsorted(begin, firsts)))
     return Places(firsts, begin, between(prefixes(words), begin, begin + BLOCK_WORDS), own % BLOCK_WORDS == 0)
 
@@ -51,7 +42,7 @@ def windows(batch: pa.RecordBatch) -> Places:
         at = np.frombuffer(hits, "<u4").astype(np.int64)
         np.add.at(near, first + np.maximum(at - (WINDOW_WORDS - BLOCK_WORDS), 0), 1)
         np.add.at(near, first + at + 1, -1)
-    begin = _runs(firsts, WINDOW_WORDS)
+    begin = run_starts(firsts, WINDOW_WORDS)
     begin = begin[np.cumsum(near)[begin] > 0]
     return Places(firsts, begin, between(prefixes(words), begin, begin + WINDOW_WORDS), np.ones(len(begin), bool))
 
@@ -78,7 +69,7 @@ def remove_repeated_runs(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select("doc_id", text_hash().alias("text_hash"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    hits = repeated_places(rows, probes, size, width=3)
+    hits = repeated_places(rows, probes, size, width=4)
     joined = stored(attach(rows, hits, "places"), "block_hits")
     near = joined.where("places is not null")
     repeated = repeated_places(near, windows, size // 4)

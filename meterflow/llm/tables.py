@@ -12,15 +12,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Whether Spark removes the shuffle files of a job when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back.
 
     This cuts the lineage: what follows survives a lost executor without
-    computing ``df`` again, and several readers share one computation.
+    computing ``df`` again, and several readers share one computation. The
+    shuffle files behind ``df`` are then of no more use and go at once.
     """
     spark = df.sparkSession
     folder = work_dir(spark, job)
-    df.write.parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(folder)
 
 
