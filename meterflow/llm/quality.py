@@ -88,7 +88,9 @@ def measure(docs: DataFrame) -> DataFrame:
     alike = F.filter("windows", lambda w, i: same(w, F.get("windows", i + 1)) | same(w, F.get("windows", i - 1)))
     starts = found.select("row", *MEASURES[:-1], F.array_sort(F.transform(alike, start)).alias("starts"))
     covered = F.transform("starts", lambda s, i: F.least(F.lit(3), F.coalesce(F.get("starts", i + 1) - s, F.lit(3))))
-    return starts.select("row", *MEASURES[:-1], F.aggregate(covered, F.lit(0).cast("long"), lambda n, x: n + x).alias("n_repeat_words"))
+    repeated = F.aggregate(covered, F.lit(0).cast("long"), lambda n, x: n + x).alias("n_repeat_words")
+    # As the output of a generator the measures are computed once, however many rules and filters then use them.
+    return starts.select("row", F.inline(F.array(F.struct(*MEASURES[:-1], repeated))))
 
 
 def base_failed() -> Column:
