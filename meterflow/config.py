@@ -10,6 +10,7 @@ temporary folder.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, the work goes below the warehouse folder
-    (``spark.sql.warehouse.dir``), which managed tables already require to be
-    shared by all executors; never to a machine-local temporary folder.
+    A session on one machine that names none gets a temporary folder, which all
+    its tasks can read. On a cluster that would lose data, so it raises.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/meterflow_work"
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="meterflow-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

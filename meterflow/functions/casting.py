@@ -6,7 +6,8 @@ fit, instead of silently turning it into NULL:
 
 * integer columns accept whole numbers written with or without a fraction of
   zeros (``2`` and ``2.0``); ``1.5`` or ``abc`` fail;
-* double columns accept any numeric text (``0``, ``70``, ``-0``, ``27.15``);
+* double columns accept digits with a fraction or exponent (``0``, ``-0``,
+  ``27.15``, ``1e3``), but not ``NaN``, ``1d`` or blanks around a number;
 * timestamp columns accept ``yyyy-MM-dd HH:mm:ss`` and carry no time zone;
 * an empty field (NULL) stays NULL.
 
@@ -30,13 +31,13 @@ from pyspark.sql.types import (
 
 #: Text layout of trip timestamps.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 #: Whole numbers, optionally followed by a zero fraction ("2", "-0", "2.0").
-INTEGER_PATTERN = r"^[+-]?\d+(\.0+)?$"
+INTEGER_PATTERN = r"^[+-]?\d+(\.0+)?\z"
 #: Whole numbers with no decimal point at all.
-PLAIN_INTEGER_PATTERN = r"^[+-]?\d+$"
+PLAIN_INTEGER_PATTERN = r"^[+-]?\d+\z"
 #: Numeric text: digits with an optional fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _fail(column: str, kind: str, text: Column) -> Column:
@@ -45,22 +46,14 @@ def _fail(column: str, kind: str, text: Column) -> Column:
 
 def text_to_bigint(text: Column, column: str) -> Column:
     """Whole-number text to bigint; a fraction other than zero fails the job."""
-    dec = text.try_cast("decimal(38,6)")
-    return (
-        F.when(text.isNull(), F.lit(None).cast("bigint"))
-        .when(dec.isNull() | (dec != F.floor(dec)), _fail(column, "bigint", text))
-        .otherwise(dec.cast("bigint"))
-    )
+    value = F.when(text.rlike(INTEGER_PATTERN), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return F.when(text.isNull(), F.lit(None).cast("bigint")).otherwise(F.coalesce(value, _fail(column, "bigint", text)))
 
 
 def text_to_double(text: Column, column: str) -> Column:
     """Numeric text to double; non-numeric text fails the job."""
-    value = text.try_cast("double")
-    return (
-        F.when(text.isNull(), F.lit(None).cast("double"))
-        .when(value.isNull(), _fail(column, "double", text))
-        .otherwise(value)
-    )
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(text.isNull(), F.lit(None).cast("double")).otherwise(F.coalesce(value, _fail(column, "double", text)))
 
 
 def text_to_timestamp(text: Column, column: str, fmt: str = TIMESTAMP_FORMAT) -> Column:

@@ -1,11 +1,8 @@
 """Lookup joins of trips against small dimensions such as the zone table.
 
-The zone lookup has a few hundred rows while trips run to billions, so the
-join should ship the lookup to every task instead of shuffling the trips. A
-broadcast is only safe when the lookup's size is known, so ``bounded_broadcast``
-counts it (a tiny job over the dimension alone) and broadcasts only below a
-bound; above it the join stays a regular shuffle join, which adaptive
-execution can still split for skewed keys.
+No join carries a broadcast hint: Spark ships a lookup to every task when its
+size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``, as planned or as
+measured at run time, and else shuffles both sides and splits skewed keys.
 """
 
 from __future__ import annotations
@@ -13,17 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that is shipped to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup(
     fact: DataFrame,
     dim: DataFrame,
@@ -32,7 +18,6 @@ def lookup(
     columns: dict[str, str],
     how: str = "inner",
     dim_filter: Column | None = None,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach dimension columns to each fact row by an equality key.
 
@@ -47,7 +32,6 @@ def lookup(
     if dim_filter is not None:
         d = d.where(dim_filter)
     d = d.select(F.col(dim_key).alias(key_alias), *[F.col(src).alias(dst) for src, dst in columns.items()])
-    d = bounded_broadcast(d, max_rows)
     fk = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     return fact.join(d, fk == d[key_alias], how).drop(key_alias)
 
@@ -58,7 +42,6 @@ def is_known(
     fact_key: str,
     dim_key: str,
     flag: str,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add boolean ``flag``: the fact's key is not NULL and found in ``dim``.
 
@@ -68,6 +51,5 @@ def is_known(
     key_alias = f"__known_{flag}"
     d = dim.select(F.col(dim_key).alias(key_alias)).where(F.col(key_alias).isNotNull()).distinct()
     d = d.withColumn(flag, F.lit(True))
-    d = bounded_broadcast(d, max_rows)
     out = fact.join(d, F.col(fact_key) == d[key_alias], "left").drop(key_alias)
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -193,42 +193,41 @@ def merge_upsert(target: DataFrame, staged: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(staged.select(*target.columns))
 
 
-#: Most partition values a filter lists literally; beyond it a semi-join is used.
-MAX_LISTED_PARTITIONS = 10_000
+def partition_values(rows: DataFrame, column: str) -> set:
+    """The partitions ``column`` takes in ``rows``; never more than the table has directories."""
+    return {r[0] for r in rows.select(column).distinct().collect()}
 
 
-def partition_values_filter(rows: DataFrame, column: str) -> Column:
-    """Predicate selecting the partitions ``column`` takes in ``rows``.
-
-    The distinct values are listed literally so that Spark prunes the other
-    partitions at planning time (a join would not prune them). The list is
-    bounded; beyond the bound the predicate keeps every partition, which is
-    still correct (untouched partitions are rewritten unchanged), only slower.
-    """
-    values = [r[0] for r in rows.select(column).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    if len(values) > MAX_LISTED_PARTITIONS:
-        return F.lit(True)
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present)
-    return cond | F.col(column).isNull() if None in values else cond
+def in_partitions(column: str, values: set) -> Column:
+    """Predicate for rows in ``values``, listed literally so that Spark does not read the other partitions."""
+    listed = F.col(column).isin([v for v in values if v is not None])
+    return listed | F.col(column).isNull() if None in values else listed
 
 
 def upsert_into(spark: SparkSession, name: str, staged: DataFrame, keys: list[str], partition_by: str | None = None) -> None:
     """Upsert ``staged`` into table ``name`` by ``keys`` and write the result back.
 
-    With ``partition_by``, only the partitions holding staged rows are read,
-    merged and replaced (dynamic overwrite); all other partitions are left
-    alone. The merged rows are checkpointed first, because the write replaces
-    files the merge reads.
+    With ``partition_by``, only the partitions that hold a staged key now or
+    will hold it are read, merged and replaced; all others are left alone. If
+    the merge empties a partition, the whole table is written anew, because
+    replacing partitions cannot leave one empty. The merged rows are
+    checkpointed first, because the write replaces files the merge reads.
     """
     target = spark.table(name)
-    if partition_by:
-        target = target.where(partition_values_filter(staged, partition_by))
-    merged = reliable_copy(merge_upsert(target, staged, keys))
-    if partition_by:
+    if not partition_by:
+        merged = reliable_copy(merge_upsert(target, staged, keys))
+        merged.select(*target.columns).write.insertInto(name, overwrite=True)
+        return
+    current = partition_values(target.join(staged.select(*keys), keys, "left_semi"), partition_by)
+    touched = current | partition_values(staged, partition_by)
+    merged = reliable_copy(merge_upsert(target.where(in_partitions(partition_by, touched)), staged, keys))
+    if current <= partition_values(merged, partition_by):
         overwrite_partitions(merged, name)
     else:
-        merged.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+        others = target.where(~F.coalesce(in_partitions(partition_by, touched), F.lit(False)))
+        everything = reliable_copy(others.unionByName(merged))
+        with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+            everything.select(*target.columns).write.insertInto(name, overwrite=True)
 
 
 def describe_database(spark: SparkSession, database: str) -> DataFrame:

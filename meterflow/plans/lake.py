@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from meterflow.config import fresh_database, work_dir
-from meterflow.feeds import FILE_NAME, GREEN, SOURCE_FILE, YELLOW, FHV, FeedSpec
+from meterflow.feeds import FHV, FILE_NAME, GREEN, SOURCE_FILE, YELLOW, FeedSpec, months_between
 from meterflow.functions.timeparts import month_of_file
 from meterflow.operators.tables import (
     create_external_table,
@@ -38,9 +38,11 @@ from meterflow.operators.tables import (
     insert_by_name,
     overwrite_partitions,
     read_in_order,
+    replace_table,
 )
 from meterflow.plans.trip_queries import GREEN_COLUMNS_SQL, GREEN_TYPED_CTE
 from meterflow.sources.catalog import TripTables, typed_trips
+from meterflow.sources.files import read_months
 
 #: Partition column naming each landed object in the lake.
 LAKE_OBJECT = "lake_object"
@@ -153,11 +155,13 @@ def convert_csv_files(rows: DataFrame, spec: FeedSpec, raw_dir: str) -> DataFram
     land(typed, raw_dir, required_suffix=CSV_SUFFIX)
     landed = read_landed(spark, raw_dir).select(SOURCE_FILE, LAKE_OBJECT)
     parquet_counts = landed.groupBy(SOURCE_FILE, LAKE_OBJECT).agg(F.count(F.lit(1)).alias("parquet_rows"))
+    parquet_rows = F.coalesce(F.col("parquet_rows"), F.lit(0)).cast("bigint")
+    lost = F.raise_error(F.concat(F.lit("rows differ after conversion of "), F.col(SOURCE_FILE)))
     return source_counts.join(parquet_counts, SOURCE_FILE, "left").select(
         SOURCE_FILE,
         F.col(LAKE_OBJECT).alias("parquet_file"),
         F.col("source_rows").cast("bigint"),
-        F.coalesce(F.col("parquet_rows"), F.lit(0)).cast("bigint").alias("parquet_rows"),
+        F.when(parquet_rows == F.col("source_rows"), parquet_rows).otherwise(lost.cast("bigint")).alias("parquet_rows"),
     )
 
 
@@ -166,6 +170,18 @@ def green_csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return convert_csv_files(TripTables(spark, tables_dir).raw_trips(GREEN), GREEN, raw)
 
 
+def read_csv_month_range(spark: SparkSession, folder: str, spec: FeedSpec, first: str, last: str) -> tuple[DataFrame, list[str]]:
+    """Typed trips of the monthly CSV files from ``first`` to ``last`` (``yyyy-MM``), and the months without a file.
+
+    ``file_name`` comes first. A file that is present but unreadable, or holds
+    text that does not fit its column, fails the job.
+    """
+    rows, missing = read_months(spark, folder, spec, months_between(first, last), spread=True)
+    if rows is None:
+        return spark.createDataFrame([], spec.master_schema), missing
+    return typed_trips(rows, spec).select(F.col(SOURCE_FILE).alias(FILE_NAME), *spec.columns), missing
+
+
 def land_month(
     spark: SparkSession, rows: DataFrame, spec: FeedSpec, month: str, lake_dir: str, database: str
 ) -> DataFrame:
@@ -235,10 +251,10 @@ def load_master(
     are typed by ``spec`` (text fails the job when it does not fit). Only files
     of this feed are accepted. ``months`` restricts the load to some months
     (default: every file present). Months of the feed's range without a file
-    are reported in the result.
+    are reported in the result and in the table ``<feed>_missing_months``.
     """
     if months is not None:
-        rows = rows.where(month_of_file(F.col(SOURCE_FILE)).isin(months))
+        rows = rows.where(F.col(SOURCE_FILE).isin([spec.file_name(m) for m in months]))
     files = sorted(r[0] for r in rows.select(SOURCE_FILE).distinct().collect())
     foreign = [f for f in files if not f.startswith(spec.file_prefix)]
     if foreign:
@@ -262,6 +278,8 @@ def load_master(
     in_range = spec.months()
     wanted = in_range if months is None else [m for m in in_range if m in set(months)]
     result.missing_months = [m for m in wanted if m not in present_months]
+    report = spark.createDataFrame([(m,) for m in result.missing_months], "month string")
+    replace_table(report, f"{database}.{spec.name}_missing_months")
     return result
 
 
@@ -342,9 +360,10 @@ def master_append_keep_duplicates(spark: SparkSession, tables_dir: str, months:
 def create_master_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declare the green master in a fresh catalog database and read it back.
 
-    On a fresh catalog the table is empty; declaring it again never changes
-    an existing table.
+    On a fresh catalog the table is empty; declaring it again never changes an
+    existing table. Stored trips that lack a column of the master fail the job.
     """
+    typed_trips(TripTables(spark, tables_dir).raw_trips(GREEN), GREEN)
     root = work_dir(spark, "create_master")
     db = fresh_database(spark, "declare", root + "/warehouse")
     name = declare_master(spark, db, GREEN)

@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from meterflow.config import work_dir
-from meterflow.functions.json_flatten import flatten
+from meterflow.functions.casting import typed_column
+from meterflow.functions.json_flatten import flat_columns
 from meterflow.functions.timeparts import minute_boundaries
 from meterflow.operators.aggregates import count_where, money_sum
 from meterflow.operators.tables import describe_database, quote
@@ -32,22 +35,36 @@ RIDE_RECORD_SCHEMA = (
     "Tolls_Amt double, Total_Amt double, Start struct<Lat: double, Lon: double>, "
     "End struct<Lat: double, Lon: double>"
 )
-#: Normalized timestamp columns and their text layout.
-RIDE_TIMESTAMPS = {"trip_pickup_date_time": "yyyy-MM-dd HH:mm:ss", "trip_dropoff_date_time": "yyyy-MM-dd HH:mm:ss"}
+#: Normalized columns that hold times, written as ``yyyy-MM-dd HH:mm:ss``.
+RIDE_TIMESTAMPS = ["trip_pickup_date_time", "trip_dropoff_date_time"]
 RIDES_TABLE = "rides"
 LOADS_TABLE = "_loads"
 LOAD_ID = "_load_id"
 
 
+def as_text(schema: StructType) -> StructType:
+    """``schema`` with every field as text, so that a value of another type is seen and not read as NULL."""
+    text = lambda kind: as_text(kind) if isinstance(kind, StructType) else StringType()
+    return StructType([StructField(f.name, text(f.dataType)) for f in schema.fields])
+
+
 def normalize_rides(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Ride records (JSON text in ``record``) as flat typed columns.
 
-    ``keep`` lists columns of ``records`` (such as ``page_number``) to carry
-    in front of the ride columns.
+    A missing field or JSON null is NULL; a value that does not fit its column
+    fails the job. ``keep`` lists columns of ``records`` (such as
+    ``page_number``) to carry in front of the ride columns.
     """
     keep = keep or []
-    parsed = records.select(*keep, F.from_json("record", RIDE_RECORD_SCHEMA).alias("r")).select(*keep, "r.*")
-    return flatten(parsed, RIDE_TIMESTAMPS)
+    declared = StructType.fromDDL(RIDE_RECORD_SCHEMA)
+    declared = StructType.fromDDL(RIDE_RECORD_SCHEMA)
+    parsed = records.select(*keep, F.from_json("record", as_text(declared), {"mode": "FAILFAST"}).alias("r"))
+    typed = []
+    for path, name in flat_columns(declared):
+        kind = reduce(lambda parent, part: parent[part].dataType, path, declared)
+        kind = TimestampNTZType() if name in RIDE_TIMESTAMPS else kind
+        typed.append(typed_column(F.col(".".join(["r", *path])), StringType(), kind, name).alias(name))
+    return parsed.select(*keep, *typed)
 
 
 def ride_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meterflow.feeds import GREEN, YELLOW
 from meterflow.operators.aggregates import money_sum
 from meterflow.operators.filters import band_open_closed, equals, is_zero, time_half_open
-from meterflow.operators.joins import bounded_broadcast, lookup
+from meterflow.operators.joins import lookup
 from meterflow.sources.catalog import TripTables
 
 # DuckDB view typing the text green table the way the loaders do.
@@ -197,7 +197,7 @@ def zone_pickups_by_tip(
     name can come from the data itself. Both zone names are attached; a trip
     whose drop-off id is unknown drops out. Ordered by tip, NULL tips first.
     """
-    wanted = bounded_broadcast(zone_names.select(F.col("Zone").alias("__wanted")).distinct())
+    wanted = zone_names.select(F.col("Zone").alias("__wanted")).distinct()
     pick_dim = zones.join(wanted, zones["Zone"] == wanted["__wanted"], "left_semi")
     picked = trips.where(time_half_open(pickup, start, end))
     out = lookup(picked, pick_dim, "PULocationID", "LocationID", {"Zone": "pickup_zone"})

@@ -30,11 +30,12 @@ from meterflow.operators.tables import (
     replace_table,
     write_day_partitioned,
 )
-from meterflow.plans.lake import LAKE_OBJECT, landed_schema, publish_verified
+from meterflow.plans.lake import LAKE_OBJECT, publish_verified
 from meterflow.sources.catalog import TripTables
 
-#: Wildcard over the published yellow objects of the first half of 2024.
+#: Wildcard over the published yellow objects of the first nine months of 2024.
 DEFAULT_PATTERN = "yellow_tripdata_2024-0*"
+EVERY_FILE = "*"
 #: Default closed drop-off window of the layout questions.
 WINDOW = ("2024-03-01 00:00:00", "2024-03-15 00:00:00")
 
@@ -66,9 +67,9 @@ def publish(spark: SparkSession, rows: DataFrame, root: str) -> Warehouse:
     return Warehouse(lake_dir=lake_dir, database=db, columns=list(rows.columns))
 
 
-def external_table(spark: SparkSession, wh: Warehouse, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Create or replace the external table over the objects matching ``pattern``."""
-    return create_external_table(spark, wh.external, f"{wh.lake_dir}/{LAKE_OBJECT}={pattern}", schema=landed_schema(YELLOW))
+def external_table(spark: SparkSession, wh: Warehouse, pattern: str = EVERY_FILE) -> DataFrame:
+    """Create or replace the external table over the objects matching ``pattern``, with the columns that the files have."""
+    return create_external_table(spark, wh.external, f"{wh.lake_dir}/{LAKE_OBJECT}={pattern}")
 
 
 def plain_copy(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -129,8 +130,9 @@ def yellow_day_partitioned_copy(spark: SparkSession, tables_dir: str) -> DataFra
 
 def yellow_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the external yellow table over all monthly files."""
-    wh = build(spark, tables_dir, "yellow_row_count", layouts=())
-    return spark.table(wh.external).agg(F.count(F.lit(1)).alias("row_count"))
+    db = fresh_database(spark, "warehouse", work_dir(spark, "yellow_row_count"))
+    stored = create_external_table(spark, f"{db}.yellow_tripdata_external", TripTables(spark, tables_dir).path("yellow_trips"))
+    return stored.agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def yellow_distinct_pickup_locations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,16 +20,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from meterflow.feeds import SOURCE_FILE, FeedSpec
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of all files below ``folder`` (recursively), via Spark's file listing.
-
-    Only file metadata is read (the ``binaryFile`` source loads no content
-    unless asked), and Spark lists large folders in parallel.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return [r.path for r in listing.select("path").collect()]
-
-
 def present_months(spark: SparkSession, folder: str, spec: FeedSpec, months: list[str]) -> tuple[list[str], list[str]]:
     """Split ``months`` into those with a monthly file below ``folder`` and those without.
 
@@ -37,9 +27,10 @@ def present_months(spark: SparkSession, folder: str, spec: FeedSpec, months: lis
     the file, as Spark writes one.
     """
     names = "|".join(re.escape(spec.file_name(m)) for m in months)
-    found = set()
-    for path in list_files(spark, folder):
-        found.update(re.findall(rf"/({names})(?:/|$)", path))
+    # The binaryFile source reads no content unless asked; only month names come to the driver.
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    name = F.regexp_extract("path", rf"/({names})(?:/|$)", 1)
+    found = {r[0] for r in listing.select(name).distinct().collect()}
     present = [m for m in months if spec.file_name(m) in found]
     return present, [m for m in months if m not in present]
 
@@ -50,6 +41,7 @@ def read_csv_text(
     columns: list[str] | None = None,
     null_tokens: list[str] | None = None,
     spread: bool = False,
+    name_pattern: str | None = None,
 ) -> DataFrame:
     """CSV files with a header, every field as text, tagged with ``source_file``.
 
@@ -59,7 +51,9 @@ def read_csv_text(
     instead of binding columns by position. With ``spread`` the rows are
     rebalanced right after the read, so the typing and writing that follow run
     in many evenly sized tasks even when one large gzip file was read by a
-    single task.
+    single task. ``source_file`` is the name of the file, or with
+    ``name_pattern`` what its first group matches in the path, for files that
+    are stored as folders of parts.
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
     if columns is not None:
@@ -73,7 +67,8 @@ def read_csv_text(
         col = F.col(f"`{c}`").cast("string")
         return F.when(col.isin(tokens), F.lit(None).cast("string")).otherwise(col) if tokens else col
 
-    out = df.select(*[text(c).alias(c) for c in names], F.col("_metadata.file_name").alias(SOURCE_FILE))
+    name = F.regexp_extract("_metadata.file_path", name_pattern, 1) if name_pattern else F.col("_metadata.file_name")
+    out = df.select(*[text(c).alias(c) for c in names], name.alias(SOURCE_FILE))
     return out.hint("rebalance") if spread else out
 
 
@@ -120,4 +115,5 @@ def read_months(
     paths = monthly_paths(folder, spec, present)
     if spec.file_suffix.endswith(".parquet"):
         return read_parquet_files(spark, paths), missing_months
-    return read_csv_text(spark, paths, spec.columns if text else None, spread=spread), missing_months
+    name = "(" + re.escape(spec.file_prefix) + r"\d{4}-\d{2}" + re.escape(spec.file_suffix) + ")"
+    return read_csv_text(spark, paths, spec.columns if text else None, spread=spread, name_pattern=name), missing_months

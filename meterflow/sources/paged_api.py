@@ -4,8 +4,8 @@ Two ways in, with one result shape ``(page_number, position, record)``:
 
 * ``PagedJsonDataSource`` (format ``paged_json``) fetches pages on the
   executors. Partition ``k`` of ``n`` reads pages ``k+1, k+1+n, ...`` until
-  its first empty page, so ``n`` tasks fetch in parallel and together read
-  what one sequential reader would (pages after an empty page hold no data).
+  its first empty page, which it reports. ``read_paged_json`` keeps the pages
+  before the first empty one of all, as one sequential reader would.
   A failed fetch raises and fails the task; it never ends the scan.
 * ``pages_from_fetch_log`` turns a stored log of fetch responses (one row per
   attempt: page, time, status, body) into the same records with DataFrame
@@ -27,7 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from meterflow.operators.tables import reliable_copy
+
 RECORDS_SCHEMA = "page_number bigint, position int, record string"
+#: Position of the row that stands for an empty or absent page.
+END_OF_PAGES = -1
 
 
 # --- executor-side fetching ------------------------------------------------------
@@ -82,8 +86,9 @@ class PagedJsonReader(DataSourceReader):
             try:
                 records = fetch_page(self.url, page, self.timeout)
             except PageGone:
-                return
+                records = []
             if not records:
+                yield (page, END_OF_PAGES, None)
                 return
             for pos, rec in enumerate(records):
                 yield (page, pos, json.dumps(rec, separators=(",", ":")))
@@ -109,9 +114,14 @@ class PagedJsonDataSource(DataSource):
 
 
 def read_paged_json(spark, url: str, parallelism: int = 4) -> DataFrame:
-    """Read every record of a paged JSON API, fetching pages in parallel."""
+    """Read the records of a paged JSON API up to its first empty page, fetching pages in parallel.
+
+    The responses are checkpointed, so each page is fetched once.
+    """
     spark.dataSource.register(PagedJsonDataSource)
-    return spark.read.format("paged_json").option("url", url).option("parallelism", parallelism).load()
+    fetched = reliable_copy(spark.read.format("paged_json").option("url", url).option("parallelism", parallelism).load())
+    end = fetched.where(F.col("position") == END_OF_PAGES).agg(F.min("page_number")).first()[0]
+    return fetched.where(F.col("page_number") < end)
 
 
 # --- stored fetch responses ---------------------------------------------------------
@@ -148,8 +158,13 @@ def pages_from_fetch_log(log: DataFrame, ok_status: int = 200) -> DataFrame:
 
 
 def records_of_pages(pages: DataFrame) -> DataFrame:
-    """Each record of each page: ``page_number``, 0-based ``position``, JSON text."""
-    exploded = pages.select("page_number", F.posexplode(F.from_json("body", "array<string>")).alias("position", "record"))
+    """Each record of each page: ``page_number``, 0-based ``position``, JSON text.
+
+    A body that is not a whole JSON array fails the job; its records would be lost.
+    """
+    broken = F.raise_error(F.concat(F.lit("page "), F.col("page_number").cast("string"), F.lit(" is not a JSON array")))
+    records = F.when(F.json_array_length("body").isNull(), broken).otherwise(F.from_json("body", "array<string>"))
+    exploded = pages.select("page_number", F.posexplode(records).alias("position", "record"))
     return exploded.select("page_number", F.col("position").cast("int"), "record")
 
 

@@ -31,6 +31,8 @@ from meterflow.operators.joins import lookup
 
 #: Default number of files a micro-batch takes.
 FILES_PER_BATCH = 1
+#: Partition column that numbers the micro-batches of a result.
+BATCH = "batch"
 
 
 def file_name_pattern(spec: FeedSpec) -> str:
@@ -44,6 +46,7 @@ def landing_stream(
     """Stream of a feed's monthly files as stored, tagged with ``source_file``.
 
     CSV files are read with a header, every field as text (typing comes next);
+    a file whose header names other columns, or in another order, fails the stream.
     Parquet files with the feed's declared schema.
     """
     path = f"{landing_dir.rstrip('/')}/*"
@@ -52,7 +55,7 @@ def landing_stream(
         stream = reader.schema(spec.schema).parquet(path)
     else:
         text_schema = ", ".join(f"`{c}` string" for c in spec.columns)
-        stream = reader.schema(text_schema).option("header", True).option("mode", "FAILFAST").csv(path)
+        stream = reader.schema(text_schema).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
     name = F.regexp_extract(F.col("_metadata.file_path"), file_name_pattern(spec), 1)
     return stream.select(*[F.col(f"`{c}`") for c in spec.columns], name.alias(SOURCE_FILE))
 
@@ -95,24 +98,22 @@ def read_stream_master(spark: SparkSession, master_dir: str, spec: FeedSpec) ->
     return spark.read.parquet(master_dir).select(FILE_NAME, *spec.columns)
 
 
-def _rewrite_result(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-
-    return write
-
-
 def run_complete_aggregate(agg: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Run a streaming aggregate over all available input, rewriting ``out_dir``.
+    """Run a streaming aggregate over all available input; ``latest_result`` reads what it found.
 
-    Complete output mode hands every micro-batch the whole current result
-    (one row per group), so rewriting the result table is idempotent: a
-    batch replayed after a failure writes the same table again.
+    Complete output mode hands every micro-batch the whole current result (one
+    row per group). Each batch writes a partition of its own below ``out_dir``,
+    so readers see the result before or after a batch, never half of it, and a
+    batch replayed after a failure writes the same rows again.
     """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/{BATCH}={batch_id}")
+
     query = (
         agg.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_rewrite_result(out_dir))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -120,6 +121,12 @@ def run_complete_aggregate(agg: DataFrame, out_dir: str, checkpoint_dir: str) ->
     return query
 
 
+def latest_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The result after the last batch that has finished."""
+    batches = spark.read.parquet(out_dir)
+    return batches.where(F.col(BATCH) == batches.agg(F.max(BATCH)).first()[0]).drop(BATCH)
+
+
 def daily_counts_stream(stream: DataFrame, pickup: str) -> DataFrame:
     """Trips per pickup calendar day; NULL pickups left out."""
     return (

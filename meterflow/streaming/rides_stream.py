@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.plans.rides import normalize_rides
 from meterflow.sources.paged_api import records_of_pages
+from meterflow.streaming.monthly import BATCH
 
 #: Schema of stored API responses.
 RESPONSE_SCHEMA = "page_number bigint, fetched_at timestamp_ntz, status_code int, body string"
@@ -43,22 +44,35 @@ def response_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def first_pages(responses: DataFrame, ok_status: int = 200) -> DataFrame:
-    """Successful responses, each page number kept once across all batches."""
-    ok = responses.where(F.col("status_code") == ok_status).select("page_number", "body")
-    return ok.dropDuplicates(["page_number"])
+    """``page_number`` and ``body`` of each page's first successful fetch."""
+    ok = responses.where(F.col("status_code") == ok_status)
+    return ok.groupBy("page_number").agg(F.min_by("body", "fetched_at").alias("body"))
 
 
 def ingest_rides(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
 ) -> StreamingQuery:
-    """Append the normalized rides of every newly arrived page, then stop."""
-    pages = first_pages(response_stream(spark, landing_dir, files_per_batch))
-    rides = normalize_rides(records_of_pages(pages), keep=["page_number"]).select("page_number", *STREAM_COLUMNS)
+    """Append the normalized rides of every newly arrived page, then stop.
+
+    Responses must arrive in the order of their fetches, in any grouping. Each
+    batch writes a partition of its own, without the pages that earlier batches
+    hold; replayed after a failure, it replaces what it had written.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pages = first_pages(batch)
+        if batch_id:
+            earlier = batch.sparkSession.read.parquet(out_dir).where(F.col(BATCH) < batch_id)
+            pages = pages.join(earlier.select("page_number").distinct(), "page_number", "left_anti")
+        rides = normalize_rides(records_of_pages(pages), keep=["page_number"])
+        rides.select("page_number", *STREAM_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/{BATCH}={batch_id}")
+
     query = (
-        rides.writeStream.format("parquet")
+        response_stream(spark, landing_dir, files_per_batch)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(out_dir)
+        .start()
     )
     query.awaitTermination()
     return query

@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,14 +5,6 @@ from pyspark.sql import SparkSession
 
 from meterflow.config import configure
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(sf: str = "sf0.01") -> str:
-    """Folder of one scale of the trip tables."""
-    return os.path.join(DATA_ROOT, sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

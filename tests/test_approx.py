@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from meterflow.plans import approx
-from conftest import tables
+from table_folders import tables
 
 
 def _duck(sf, sql):

@@ -1,3 +1,5 @@
+import pytest
+
 from meterflow import config
 
 
@@ -30,9 +32,11 @@ def test_shared_root_prefers_checkpoint_setting():
     assert config.shared_root(s) == "hdfs://nn/shared/ckpt"
 
 
-def test_shared_root_falls_back_to_warehouse_not_local_temp():
+def test_shared_root_is_needed_on_a_cluster():
     s = _Session({"spark.sql.warehouse.dir": "s3a://bucket/warehouse"})
-    assert config.shared_root(s) == "s3a://bucket/warehouse/meterflow_work"
+    s.sparkContext.master = "spark://host:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        config.shared_root(s)
 
 
 def test_work_dirs_are_fresh_per_run():

@@ -7,7 +7,7 @@ from meterflow.feeds import GREEN, YELLOW
 from meterflow.plans import lake
 from meterflow.sources import files
 from meterflow.sources.catalog import TripTables, typed_trips
-from conftest import tables
+from table_folders import tables
 
 
 def _write_month_csv(spark, rows, folder, name, columns):

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.filters import band_open_closed, time_closed, time_half_open
 from meterflow.plans import trip_queries as q
-from conftest import tables
+from table_folders import tables
 
 
 def _ts(spark, values):

@@ -8,7 +8,7 @@ from meterflow.config import fresh_database
 from meterflow.feeds import FHV, GREEN, YELLOW
 from meterflow.plans import lake
 from meterflow.sources.catalog import TripTables
-from conftest import tables
+from table_folders import tables
 from oracle import assert_matches_sql
 
 

@@ -17,12 +17,12 @@ def test_lookup_broadcasts_small_dimension(spark):
     assert out.count() == sum(1 for i in range(1000) if i % 7 < 5)
 
 
-def test_lookup_above_bound_is_not_hinted(spark):
+def test_lookup_is_not_hinted(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         facts = spark.range(1000).select((F.col("id") % 7).alias("k"))
         dim = spark.range(5).select(F.col("id").alias("key"), F.lit("x").alias("name"))
-        out = joins.lookup(facts, dim, "k", "key", {"name": "name"}, max_rows=3)
+        out = joins.lookup(facts, dim, "k", "key", {"name": "name"})
         assert "BroadcastHashJoin" not in _plan(out)
         assert out.count() == sum(1 for i in range(1000) if i % 7 < 5)
     finally:

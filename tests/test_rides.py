@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.json_flatten import snake_case
 from meterflow.plans import rides
 from meterflow.sources import paged_api
-from conftest import tables
+from table_folders import tables
 from oracle import assert_matches_sql
 
 

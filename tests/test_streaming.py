@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterflow.feeds import GREEN, YELLOW
 from meterflow.sources.catalog import TripTables
 from meterflow.streaming import monthly, rides_stream
-from conftest import tables
+from table_folders import tables
 
 
 def _land(rows, spec, landing, files):
@@ -43,7 +43,7 @@ def test_daily_counts_stream_matches_batch(spark, scratch):
     monthly.run_complete_aggregate(monthly.daily_counts_stream(stream, YELLOW.pickup), out, ck)
     _land(rows, YELLOW, landing, files[:3])  # earlier months arriving late still count to their days
     monthly.run_complete_aggregate(monthly.daily_counts_stream(stream, YELLOW.pickup), out, ck)
-    got = {(r.day, r.trip_count) for r in spark.read.parquet(out).collect()}
+    got = {(r.day, r.trip_count) for r in monthly.latest_result(spark, out).collect()}
     want = {(r.day, r["count"]) for r in rows.groupBy(F.to_date(YELLOW.pickup).alias("day")).count().collect()}
     assert got == want
 

@@ -72,15 +72,17 @@ def test_upsert_reads_only_touched_partitions(spark, scratch):
     rows = [(i, "v", f"p{i % 5}") for i in range(50)]
     _df(spark, rows).write.format("parquet").partitionBy("part").saveAsTable(name)
     staged = _df(spark, [(3, "w", "p3")])
-    picked = spark.table(name).where(t.partition_values_filter(staged, "part"))
+    picked = spark.table(name).where(t.in_partitions("part", t.partition_values(staged, "part")))
     assert len(picked.inputFiles()) < len(spark.table(name).inputFiles())
     assert {r.part for r in picked.select("part").distinct().collect()} == {"p3"}
 
 
-def test_upsert_without_partition_list_is_still_correct(spark, scratch, monkeypatch):
-    monkeypatch.setattr(t, "MAX_LISTED_PARTITIONS", 0)
+def test_upsert_moves_keys_between_partitions(spark, scratch):
     db = fresh_database(spark, "t", os.path.join(scratch, "wh"))
-    name = f"{db}.keyed"
-    _df(spark, [(1, "a", "p1"), (2, "b", "p2")]).write.format("parquet").partitionBy("part").saveAsTable(name)
-    t.upsert_into(spark, name, _df(spark, [(2, "B", "p2"), (3, "c", "p1")]), ["k"], partition_by="part")
-    assert sorted(tuple(r) for r in spark.table(name).select("k", "v", "part").collect()) == [(1, "a", "p1"), (2, "B", "p2"), (3, "c", "p1")]
+    rows = [(1, "a", "p1"), (2, "b", "p2"), (4, "d", "p2"), (5, "e", "p3"), (6, "f", None)]
+    for number, (key, old) in enumerate([(1, "p1"), (2, "p2")]):  # the first leaves its partition empty
+        name = f"{db}.keyed{number}"
+        _df(spark, rows).write.format("parquet").partitionBy("part").saveAsTable(name)
+        t.upsert_into(spark, name, _df(spark, [(key, "new", "p3"), (7, "g", "p1")]), ["k"], partition_by="part")
+        want = [r for r in rows if r[0] != key] + [(key, "new", "p3"), (7, "g", "p1")]
+        assert sorted(map(tuple, spark.table(name).select("k", "v", "part").collect()), key=str) == sorted(want, key=str)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.plans import trip_analytics as a
-from conftest import tables
+from table_folders import tables
 from oracle import assert_matches_sql
 
 CASES = [

@@ -2,7 +2,7 @@ import pytest
 
 from meterflow.feeds import YELLOW
 from meterflow.plans import warehouse as w
-from conftest import tables
+from table_folders import tables
 from oracle import assert_matches_sql
 
 YELLOW_COLS = YELLOW.columns + ["source_file"]
