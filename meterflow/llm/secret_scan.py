@@ -29,7 +29,7 @@ TRAINING_DOCUMENTS = 2_000
 MIN_WORD = 6
 SMOOTHING = 0.5
 #: A token is random if its log-likelihood ratio is above this for each pair of characters.
-MIN_RATIO = 0.5
+MIN_RATIO = 0.0
 
 
 def _matches(text: Column, kind: str) -> Column:
