@@ -80,6 +80,25 @@ def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> Data
     return duration_quantiles(TripTables(spark, tables_dir).yellow(), YELLOW.pickup, YELLOW.dropoff)
 
 
+def duration_outliers(trips: DataFrame, zone: str, pickup: str, dropoff: str, k: float) -> DataFrame:
+    """Trips whose ``minutes`` lie more than ``k`` times the spread of the middle half outside it, in their zone.
+
+    The quartiles come from one mergeable summary for each zone, so a busy zone
+    is summarised where its trips are and only summaries are shuffled.
+    """
+    timed = trips.withColumn("minutes", elapsed_minutes(F.col(pickup), F.col(dropoff)))
+    quartiles = F.percentile_approx("minutes", [0.25, 0.75], QUANTILE_ACCURACY)
+    q1, q3 = F.col("q")[0], F.col("q")[1]
+    bounds = timed.groupBy(zone).agg(quartiles.alias("q")).select(zone, (q1 - k * (q3 - q1)).alias("low"), (q3 + k * (q3 - q1)).alias("high"))
+    return timed.join(bounds, zone).where((F.col("minutes") < F.col("low")) | (F.col("minutes") > F.col("high")))
+
+
+def zone_dwell_outliers(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:
+    """Yellow trips of unusual duration for their pickup zone, which point to meter errors."""
+    found = duration_outliers(TripTables(spark, tables_dir).yellow(), "PULocationID", YELLOW.pickup, YELLOW.dropoff, k)
+    return found.select("PULocationID", "VendorID", YELLOW.pickup, YELLOW.dropoff, SOURCE_FILE, "minutes", "low", "high")
+
+
 def frequent_values(df: DataFrame, key: str, share: float) -> DataFrame:
     """Values of ``key`` holding at least ``share`` of all rows, with their counts.
 

@@ -306,6 +306,42 @@ SELECT base, month, count(*) AS trip_count, count(*) FILTER (WHERE SR_Flag = 1)
 FROM f GROUP BY 1, 2"""
 
 
+def base_zone_concentration(trips: DataFrame) -> DataFrame:
+    """For each (base, file month), the pickup zone with most trips and its share of the trips with a known zone.
+
+    Trips are counted by zone before anything is ranked, so a base that
+    dispatches a large part of all trips arrives as a few hundred rows.
+    """
+    base = clean_base(F.col("dispatching_base_num"))
+    zones = trips.groupBy(base.alias("base"), _file_month().alias("month"), F.col("PUlocationID").alias("zone")).agg(F.count(F.lit(1)).alias("n"))
+    known = F.when(F.col("zone").isNotNull(), F.col("n"))
+    top = F.max(F.when(F.col("zone").isNotNull(), F.struct("n", (-F.col("zone")).alias("minus_zone"))))
+    found = zones.groupBy("base", "month").agg(F.sum("n").alias("trip_count"), F.coalesce(F.sum(known), F.lit(0)).alias("located_trips"), top.alias("top"))
+    return found.select(
+        "base", "month", "trip_count", "located_trips", (-F.col("top.minus_zone")).alias("top_zone"),
+        F.coalesce("top.n", F.lit(0)).cast("bigint").alias("top_zone_trips"), (F.col("top.n") / F.col("located_trips")).alias("top_zone_share"),
+    )
+
+
+def fhv_base_zone_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each for-hire base serves a single pickup zone, by month."""
+    return base_zone_concentration(TripTables(spark, tables_dir).fhv())
+
+
+FHV_BASE_ZONE_CONCENTRATION_SQL = """
+WITH z AS (
+  SELECT upper(regexp_replace(dispatching_base_num, '^\\s+|\\s+$', '', 'g')) AS base,
+         regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) AS month, PUlocationID AS zone, count(*) AS n
+  FROM fhv_trips GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY base, month ORDER BY zone IS NULL, n DESC, zone) AS place FROM z),
+t AS (
+  SELECT base, month, sum(n)::BIGINT AS trip_count, coalesce(sum(n) FILTER (WHERE zone IS NOT NULL), 0)::BIGINT AS located_trips,
+         max(zone) FILTER (WHERE place = 1) AS top_zone,
+         coalesce(max(n) FILTER (WHERE place = 1 AND zone IS NOT NULL), 0) AS top_zone_trips
+  FROM r GROUP BY 1, 2)
+SELECT *, CASE WHEN located_trips > 0 THEN top_zone_trips / located_trips END AS top_zone_share FROM t"""
+
+
 def zone_coverage(trips: DataFrame, zones: DataFrame, spec: FeedSpec) -> DataFrame:
     """Per file month: rows and how many have known pickup and drop-off zones."""
     flagged = is_known(trips.select(SOURCE_FILE, spec.pickup_zone, spec.dropoff_zone), zones, spec.pickup_zone, "LocationID", "pu_known")

@@ -5,6 +5,8 @@ import bisect
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
 from meterflow.plans import approx
 from table_folders import tables
 
@@ -90,3 +92,12 @@ def test_bases_per_zone_and_distinct_pickups(spark):
     d = _duck("sf0.01", "SELECT count(DISTINCT PULocationID) FROM yellow_trips")[0][0]
     est = approx.approx_distinct_pickup_locations(spark, tables("sf0.01")).first().distinct_pickups
     assert abs(est - d) <= 0.05 * d
+
+
+def test_duration_outliers_of_a_zone(spark):
+    # made-up trips: minutes 10 to 29 in zone 1 with two extremes, and a zone where all trips take as long
+    rows = [(1, m) for m in range(10, 30)] * 5 + [(1, 600), (1, -90)] + [(2, 7)] * 5
+    start = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    trips = spark.createDataFrame(rows, "zone bigint, m bigint").select("zone", start.alias("a"), (start + F.make_dt_interval(mins=F.col("m"))).alias("b"))
+    found = approx.duration_outliers(trips, "zone", "a", "b", 3.0).collect()
+    assert sorted((r.zone, r.minutes) for r in found) == [(1, -90.0), (1, 600.0)]

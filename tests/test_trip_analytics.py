@@ -6,6 +6,7 @@ from table_folders import tables
 from oracle import assert_matches_sql
 
 CASES = [
+    (a.fhv_base_zone_concentration, a.FHV_BASE_ZONE_CONCENTRATION_SQL),
     (a.yellow_monthly_kpis, a.YELLOW_MONTHLY_KPIS_SQL),
     (a.daily_trip_counts_by_feed, a.DAILY_TRIP_COUNTS_BY_FEED_SQL),
     (a.zone_revenue_by_day, a.ZONE_REVENUE_BY_DAY_SQL),
