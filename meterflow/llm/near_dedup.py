@@ -8,7 +8,7 @@ similarity of two sets. Candidates that pass are confirmed on their full sets.
 
 Equal sets are one node from the start. Within a band, nodes are compared with
 the smallest one, not with each other; only nodes that are still in different
-groups afterwards are compared among themselves.
+groups afterwards are compared among themselves, by their sketches first.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ BANDS = 42
 MINIMA = 256
 BITS = 2
 #: Estimates stray by about 0.03 from a similarity of 0.8; candidates further below than this are no links.
-SLACK = 0.15
+SLACK = 0.12
 #: Leaders that each node is compared with at first, those with most common bands.
 LEADERS = 3
 #: Nodes of one band that a task compares with each other.
@@ -41,6 +41,7 @@ BLOCK_NODES = 2_000
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SKETCH = "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, bits array<bigint>, bands array<bigint>"
+LINKS = "a bigint, b bigint"
 SKETCH_ARROW = pa.schema([(c.split()[0], pa.list_(pa.int64()) if "array" in c else pa.int64()) for c in SKETCH.split(", ")])
 
 
@@ -112,12 +113,22 @@ def similarity(one: Column, other: Column) -> Column:
     return 1 - differ / (MINIMA * (1 - 2.0**-BITS))
 
 
+def _links(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
+def texts_of(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``text`` for each of the distinct nodes in ``wanted``."""
+    places = wanted.select("node").distinct().join(nodes, "node").select("node", "place.*")
+    texts = docs.select("doc_id", text_hash().alias("text_hash"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    same = texts["doc_id"].eqNullSafe(places["doc_id"]) & (texts["text_hash"] == places["text_hash"])
+    return stored(texts.join(places, same).select("node", "text").dropDuplicates(["node"]), "near_texts")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full sets share ``percent`` of their union or more."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "place.*")
-    texts = docs.select("doc_id", text_hash().alias("text_hash"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
-    near = stored(texts.join(wanted, same).select("node", "text").dropDuplicates(["node"]), "near_texts")
+    near = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, nodes)
     both = pairs.join(near.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(near.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,39 +136,87 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, p
             keep = []
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                for one, other in zip(*(shingle_sets(part.column(c).to_pylist(), words) for c in ("text_a", "text_b"))):
-                    common = len(np.intersect1d(one, other, assume_unique=True))
-                    keep.append(100 * common >= percent * (len(one) + len(other) - common))
+                sets = (shingle_sets(part.column(c).to_pylist(), words) for c in ("text_a", "text_b"))
+                keep += [_links(one, other, percent) for one, other in zip(*sets)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint"), "confirmed_links")
+    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, LINKS), "confirmed_links")
 
 
-def across(banded: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of similar sketches that share a band but are in different ``groups``.
+def in_blocks(nodes: DataFrame, bucket: str) -> DataFrame:
+    """``nodes`` with the blocks ``i`` and ``j`` for which a task compares them.
 
-    Bands with many nodes are cut into blocks, and each pair of blocks is a task of its own.
+    Each bucket is cut into blocks of about ``BLOCK_NODES``, and each two of them
+    meet in one task. Buckets whose nodes have one ``component`` are left out.
     """
-    grouped = banded.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low != high")
-    blocks = grouped.join(split.select("band", F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks")), "band").join(nodes.select("node", "bits"), "node")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = blocks.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = placed.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component", "bits")
-
-    def compare(table: pa.Table) -> pa.Table:
-        bits = np.array(table.column("bits").to_pylist(), np.int64).view(np.uint64).reshape(table.num_rows, BITS, -1)
-        node, group, own, i, j = (table.column(c).to_numpy() for c in ("node", "component", "own", "i", "j"))
-        left, right = np.flatnonzero(own == i[0]), np.flatnonzero(own == j[0])
+    sizes = nodes.groupBy(bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+    blocks = sizes.where("low != high").select(bucket, F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks"))
+    dealt = nodes.join(blocks, bucket).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("blocks", "other")
+
+
+def _similar(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of block ``i``, rows of block ``j``, and the estimated similarity of each two, -1 if too low or in one component."""
+    bits = np.array(table.column("bits").to_pylist(), np.int64).view(np.uint64).reshape(table.num_rows, BITS, -1)
+    group, own, i, j = (table.column(c).to_numpy() for c in ("component", "own", "i", "j"))
+    left, right = np.flatnonzero(own == i[0]), np.flatnonzero(own == j[0])
+    alike = np.full((len(left), len(right)), -1, np.float32)
+    for row, x in enumerate(left):
+        differ = np.bitwise_count(np.bitwise_or.reduce(bits[right] ^ bits[x], axis=1)).sum(axis=1)
+        estimate = 1 - differ / (MINIMA * (1 - 2.0**-BITS))
+        alike[row] = np.where((estimate >= percent / 100 - SLACK) & (group[right] != group[x]), estimate, -1)
+    return left, right, alike
+
+
+def across(banded: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between different ``groups`` of nodes that share a band, as many as it takes to connect what is linked.
+
+    First the sketches of each band are compared, which joins similar nodes
+    into neighbourhoods. Then the full sets of each neighbourhood are compared,
+    most similar first, leaving out nodes that are connected by then. Neither
+    step returns more than one row for each node that a task gets.
+    """
+    grouped = lambda of: of.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    def neighbours(table: pa.Table) -> pa.Table:
+        left, right, alike = _similar(table, percent)
+        near, node = alike >= 0, table.column("node").to_numpy()
+        label, before = np.arange(table.num_rows), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            np.minimum.at(label, left, np.where(near, label[right], len(label)).min(axis=1, initial=len(label)))
+            np.minimum.at(label, right, np.where(near.T, label[left], len(label)).min(axis=1, initial=len(label)))
+        found = label != np.arange(table.num_rows)
+        return pa.table({"a": node[found], "b": node[label[found]]})
+
+    banded = in_blocks(grouped(banded), "band").join(nodes.select("node", "bits"), "node")
+    near = components(banded.groupBy("band", "i", "j").applyInArrow(neighbours, LINKS)).withColumnRenamed("component", "near")
+    members = stored(near.join(nodes.select("node", "bits"), "node"), "neighbourhoods")
+
+    def connect(table: pa.Table) -> pa.Table:
+        left, right, alike = _similar(table, percent)
+        node, group = table.column("node").to_numpy(), table.column("component").to_pylist()
+        sets = [next(shingle_sets([text], words)) for text in table.column("text").to_pylist()]
+        root = {g: g for g in group}
+
+        def find(g: int) -> int:
+            while root[g] != g:
+                root[g] = g = root[root[g]]
+            return g
+
         a, b = [], []
-        for x in left:
-            differ = np.bitwise_count(np.bitwise_or.reduce(bits[right] ^ bits[x], axis=1)).sum(axis=1)
-            close = 1 - differ / (MINIMA * (1 - 2.0**-BITS)) >= MIN_PERCENT / 100 - SLACK
-            hit = node[right[close & (group[right] != group[x])]]
-            a.append(np.minimum(hit, node[x])), b.append(np.maximum(hit, node[x]))
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)}) if a else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        rows, columns = np.nonzero(alike >= 0)
+        for k in np.argsort(-alike[rows, columns], kind="stable"):
+            x, y = left[rows[k]], right[columns[k]]
+            one, other = find(group[x]), find(group[y])
+            if one != other and _links(sets[x], sets[y], percent):
+                root[one] = other
+                a.append(node[x]), b.append(node[y])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return tasks.groupBy("band", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
+    placed = in_blocks(grouped(members), "near").join(texts_of(members, docs, nodes), "node")
+    return stored(placed.groupBy("near", "i", "j").applyInArrow(connect, LINKS), "confirmed_links")
 
 
 def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -183,9 +242,9 @@ def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     likely = sketched.where(similarity(F.col("bits"), F.col("leader_bits")) >= percent / 100 - SLACK)
     links = confirmed(stored(likely.select(F.col("leader").alias("a"), F.col("node").alias("b")), "likely_links"), docs, nodes, words, percent)
     groups = stored(components(links), "groups")
-    more = stored(across(shared.select("band", "node"), groups, nodes), "likely_links")
+    more = across(shared.select("band", "node"), groups, docs, nodes, words, percent)
     if more.limit(1).count():
-        groups = stored(components(links.unionAll(confirmed(more, docs, nodes, words, percent))), "groups")
+        groups = stored(components(links.unionAll(more)), "groups")
     members = sketches.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = members.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return members.join(first, "component", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
