@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -54,14 +55,14 @@ def numbers_of(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batches`` with up to ``CHUNK_BYTES`` of ``text``, or one longer text."""
+def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` with up to ``chunk_bytes`` of ``text``, or one longer text."""
     for batch in batches:
-        sizes = np.cumsum([len(text) for text in batch.column("text").to_pylist()]) if batch.num_rows else []
+        sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
         begin = 0
         while begin < batch.num_rows:
             before = sizes[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(sizes, before + CHUNK_BYTES, "right")))
+            end = max(begin + 1, int(np.searchsorted(sizes, before + chunk_bytes, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
 
@@ -126,7 +127,7 @@ def _pack(chunk: int, places: Places, parts: int, width: int) -> tuple[list[dict
     return rows, places.numbers[again]
 
 
-def repeated_places(docs: DataFrame, places: Callable[[pa.RecordBatch], Places], text_bytes: int, width: int = 8, frequent: int = 0) -> DataFrame:
+def repeated_places(docs: DataFrame, places: Callable[[pa.RecordBatch], Places], text_bytes: int, width: int = 8, frequent: int = 0, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``places`` of each document with a place whose hash another indexed place has.
 
     ``places`` come as packed 32-bit numbers, from 0 in each document and in
@@ -141,7 +142,7 @@ def repeated_places(docs: DataFrame, places: Callable[[pa.RecordBatch], Places],
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(chunks(batches)):
+        for number, batch in enumerate(chunks(batches, chunk_bytes)):
             found = places(batch)
             rows, again = _pack(first + number, found, parts, width)
             alike = again.astype("<u4").tobytes() if frequent else None

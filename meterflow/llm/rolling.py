@@ -8,24 +8,14 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 
 
-_known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to ``size - 1`` of ``BASE`` and of its inverse, modulo 2**64."""
-    if size not in _known:
-        longest = max(_known, default=0)
-        if size > longest:
-            _known.clear()
-            longest = 1 << max(10, (size - 1).bit_length())
-            for_all = []
-            for base in (BASE, pow(BASE, -1, 1 << 64)):
-                factors = np.full(longest, base, np.uint64)
-                factors[0] = 1
-                for_all.append(np.multiply.accumulate(factors))
-            _known[longest] = tuple(for_all)
-        return tuple(known[:size] for known in _known[longest])
-    return _known[size]
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def powers(base: int, size: int) -> np.ndarray:
+    """Powers 0 to ``size - 1`` of ``base``, modulo 2**64."""
+    factors = np.full(size, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors, out=factors)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -41,13 +31,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def prefixes(values: np.ndarray) -> np.ndarray:
     """Polynomial hashes of the first 0, 1, ... values."""
     out = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(len(values))[0], out=out[1:])
-    return out
+    np.add(values, 1, out=out[1:], dtype=np.uint64, casting="unsafe")
+    out[1:] *= powers(BASE, len(values))
+    return np.cumsum(out, out=out)
+
 
+def between(prefix: np.ndarray, begin: np.ndarray, end: np.ndarray, inverse: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the runs from ``begin`` to ``end``; equal runs have equal hashes wherever they lie.
 
-def between(prefix: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hashes of the runs from ``begin`` to ``end``; equal runs have equal hashes wherever they lie."""
-    return mixed((prefix[end] - prefix[begin]) * powers(len(prefix))[1][begin])
+    ``inverse`` are the powers of ``INVERSE``, for callers that ask often.
+    """
+    return mixed((prefix[end] - prefix[begin]) * (powers(INVERSE, len(prefix)) if inverse is None else inverse)[begin])
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -26,14 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.llm.repeats import FOUND, FOUND_ARROW, FREQUENT, RANGE_BYTES, Places, by_document, chunks, directory, repeated_places
-from meterflow.llm.rolling import between, powers, prefixes, run_starts, sliding_least
+from meterflow.llm.repeats import FOUND, FOUND_ARROW, FREQUENT, Places, by_document, chunks, directory, repeated_places
+from meterflow.llm.rolling import INVERSE, between, powers, prefixes, run_starts, sliding_least
 from meterflow.llm.tables import attach, read_table, stored, text_hash
 
 LENGTH = 400
 ANCHOR = 50
 #: Anchors in more chunks of text than this count as frequent.
-MANY_CHUNKS = 64
+MANY_CHUNKS = 100
+#: Bytes of text that a task takes at once; it needs about a hundred times as much memory.
+CHUNK_BYTES = 1 << 20
+#: Bytes of text for each task that sorts suffixes.
+SORTED_BYTES = 2 << 20
 
 PIECES = "chunk bigint, part bigint, anchors binary, starts binary, before binary, counts binary, text binary, docs array<struct<doc_id:bigint,text_hash:bigint,first:bigint>>"
 PIECES_ARROW = pa.schema([FOUND_ARROW.field("chunk"), ("part", pa.int64()), *((c, pa.binary()) for c in ("anchors", "starts", "before", "counts", "text")), FOUND_ARROW.field("docs")])
@@ -83,7 +87,8 @@ class Suffixes:
     def __init__(self, text: bytes, begin: np.ndarray, end: np.ndarray):
         self.text, self.begin, self.end = text, begin.tolist(), end.tolist()
         self.prefix = prefixes(np.frombuffer(text, np.uint8))
-        self.hashes, self.inverse = memoryview(self.prefix), memoryview(np.ascontiguousarray(powers(len(self.prefix))[1]))
+        self.powers = powers(INVERSE, len(self.prefix))
+        self.hashes, self.inverse = memoryview(self.prefix), memoryview(self.powers)
 
     def _run(self, begin: int, length: int) -> int:
         return (self.hashes[begin + length] - self.hashes[begin]) * self.inverse[begin] & 0xFFFFFFFFFFFFFFFF
@@ -128,9 +133,9 @@ def repeated_strings(kinds: np.ndarray, before: np.ndarray, counts: np.ndarray,
         own = active[(before[active] >= left) & (before[active] - counts[active] < left)]
         if len(own) < 2:
             continue
-        head = between(suffixes.prefix, middle[own] - left, middle[own]) ^ (group[own].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        head = between(suffixes.prefix, middle[own] - left, middle[own], suffixes.powers) ^ (group[own].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         own = own[np.argsort(head, kind="stable")]
-        whole = between(suffixes.prefix, middle[own] - left, middle[own] - left + LENGTH)
+        whole = between(suffixes.prefix, middle[own] - left, middle[own] - left + LENGTH, suffixes.powers)
         alike = np.flatnonzero((whole[1:] == whole[:-1]) & (group[own[1:]] == group[own[:-1]]))
         if len(alike):
             pieces.append(np.stack([own[alike], own[alike + 1]]))
@@ -155,31 +160,38 @@ def repeated_strings(kinds: np.ndarray, before: np.ndarray, counts: np.ndarray,
 
 def sorted_repeats(near: DataFrame, text_bytes: int) -> DataFrame:
     """Strings that repeat and whose anchor is not frequent, as ``doc_id``, ``text_hash`` and ``places``."""
-    parts = max(1, math.ceil(text_bytes / RANGE_BYTES))
+    parts = max(1, math.ceil(text_bytes / SORTED_BYTES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(chunks(batches)):
+        for number, batch in enumerate(chunks(batches, CHUNK_BYTES)):
             texts, chunk = batch.column("text").to_pylist(), first + number
-            firsts, begin, places, hashes, _ = strings(texts)
+            firsts, begin, places, hashes, prefix = strings(texts)
             wanted = _marked(batch, firsts, False)[places] if len(begin) else np.zeros(0, bool)
             begin, places, data = begin[wanted], places[wanted], b"".join(texts)
             rows = [{"chunk": chunk, "part": -1 - chunk, "docs": directory(batch, firsts)}]
             if len(begin):
                 starts = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
                 counts, at, kinds = np.diff(starts, append=len(begin)), begin[starts], hashes[places[starts]]
+                before, sizes = places[starts] - at, counts + LENGTH - 1
+                # Pieces that are equal within the chunk, as in text that repeats itself, all repeat; one stands for them.
+                alike = between(prefix, at, at + sizes) ^ before.astype(np.uint64)
+                _, one, which, times = np.unique(alike, return_index=True, return_inverse=True, return_counts=True)
+                again = times[which] > 1
+                rows[0]["starts"] = begin[np.repeat(again, counts)].astype("<u4").tobytes()
+                at, counts, kinds, before = at[one], counts[one], kinds[one], before[one]
                 part = (kinds >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
                 for p in np.unique(part):
                     own = np.flatnonzero(part == p)
                     text = b"".join([data[a : a + n + LENGTH - 1] for a, n in zip(at[own].tolist(), counts[own].tolist())])
-                    packed = {"anchors": kinds[own], "starts": at[own], "before": places[starts][own] - at[own], "counts": counts[own]}
+                    packed = {"anchors": kinds[own], "starts": at[own], "before": before[own], "counts": counts[own]}
                     rows.append({"chunk": chunk, "part": int(p), "text": text} | {k: v.astype("<u8" if k == "anchors" else "<u4").tobytes() for k, v in packed.items()})
             yield pa.RecordBatch.from_pylist(rows, PIECES_ARROW)
 
     def sort(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         if rows[0]["docs"] is not None:
-            return pa.Table.from_pylist([{"chunk": r["chunk"], "places": b"", "docs": r["docs"]} for r in rows], FOUND_ARROW)
+            return pa.Table.from_pylist([{"chunk": r["chunk"], "places": r["starts"] or b"", "docs": r["docs"]} for r in rows], FOUND_ARROW)
         joined = lambda name, kind="<u4": np.frombuffer(b"".join([r[name] for r in rows]), kind)
         starts = joined("starts").astype(np.int64)
         pieces, strings_ = repeated_strings(joined("anchors", "<u8"), joined("before").astype(np.int64), joined("counts").astype(np.int64), b"".join([r["text"] for r in rows]))
@@ -214,9 +226,9 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select("doc_id", text_hash().alias("text_hash"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    joined = stored(attach(rows, repeated_places(rows, anchors, size, frequent=MANY_CHUNKS), "places"), "repeated_anchors")
+    joined = stored(attach(rows, repeated_places(rows, anchors, size, frequent=MANY_CHUNKS, chunk_bytes=CHUNK_BYTES), "places"), "repeated_anchors")
     near = joined.where("places is not null")
-    found = sorted_repeats(near, size).unionAll(repeated_places(near, frequent_strings, size))
+    found = sorted_repeats(near, size).unionAll(repeated_places(near, frequent_strings, size, chunk_bytes=CHUNK_BYTES))
     repeated = stored(found.groupBy("doc_id", "text_hash").agg(F.collect_list("places").alias("repeated")), "repeated_strings")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

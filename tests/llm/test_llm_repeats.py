@@ -58,7 +58,7 @@ def test_strings_of_bytes(documents, monkeypatch, many, chunk):
 
 
 def test_suffixes_with_one_hash_but_other_bytes_are_told_apart(monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "between", lambda prefix, begin, end: (begin * 0).astype("uint64"))  # every hash collides
+    monkeypatch.setattr(suffix_dedup, "between", lambda prefix, begin, end, inverse: (begin * 0).astype("uint64"))  # every hash collides
     np = suffix_dedup.np
     text = b"a" * 400 + b"b" * 400
     pieces, _ = suffix_dedup.repeated_strings(np.zeros(2, np.uint64), np.zeros(2, np.int64), np.ones(2, np.int64), text)
