@@ -179,6 +179,7 @@ def sorted_repeats(near: DataFrame, text_bytes: int) -> DataFrame:
                 _, one, which, times = np.unique(alike, return_index=True, return_inverse=True, return_counts=True)
                 again = times[which] > 1
                 rows[0]["starts"] = begin[np.repeat(again, counts)].astype("<u4").tobytes()
+                one = np.sort(one)  # neighbours overlap and compress well
                 at, counts, kinds, before = at[one], counts[one], kinds[one], before[one]
                 part = (kinds >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
                 for p in np.unique(part):
