@@ -1,10 +1,12 @@
 """Reject documents by rules on their text and by how often their host breaks the rules.
 
-Documents that break a base rule are rejected. Milder rules each have a failure
-rate per host (the ``source`` of a document). Small hosts say little, so every
-rate is shrunk towards the rate over all hosts, with a beta prior fitted to the
-spread of the hosts' own rates. A document that breaks a milder rule is
-rejected where its host does so habitually, and kept elsewhere.
+Documents that break a base rule are rejected. Milder rules each have a limit
+that moves with the document's host (its ``source``): a host that breaks the rule
+habitually is held to the limit itself, any other gets up to twice as much, so a
+document that is far beyond the limit is rejected wherever it comes from.
+
+Small hosts say little, so every host's failure rate is shrunk towards the rate
+over all hosts, with a beta prior fitted to the spread of the hosts' own rates.
 """
 
 from __future__ import annotations
@@ -17,13 +19,15 @@ from meterflow.llm.tables import read_table, stored
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: The milder rules, as SQL conditions for a failure.
+#: The milder rules, as SQL conditions for a failure of ``{times}`` the limit.
 MILD_RULES = {
-    "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
-    "repeated_words": "5 * n_repeat_words > n_words",
-    "word_length": "word_chars < 3 * n_words or word_chars > 12 * n_words",
+    "symbols": "10 * n_symbols > {times} * n_words",
+    "repeated_lines": "10 * n_dup_lines > {times} * 3 * n_lines",
+    "repeated_words": "5 * n_repeat_words > {times} * n_words",
+    "word_length": "{times} * word_chars < 3 * n_words or word_chars > {times} * 12 * n_words",
 }
+#: No host gets more than so many times a limit; documents without a host get as much.
+MOST_TIMES = 2.0
 #: A host breaks a rule habitually at this shrunken rate or more, if that is also so many times the rate over all hosts.
 HABITUAL_RATE = 0.2
 HABITUAL_LIFT = 2.0
@@ -99,13 +103,13 @@ def base_failed() -> Column:
 
 
 def host_habits(measured: DataFrame) -> DataFrame:
-    """For each ``host``, its documents, and for each milder rule the shrunken failure rate and the verdict.
+    """For each ``host``, its documents, and for each milder rule the shrunken failure rate and how many times the limit its documents may reach.
 
     Documents without a host are left out. The prior's mean is the failure rate
     over all hosts; its weight, in documents, follows from how far the hosts'
     rates spread around that mean. Only that prior comes to the driver.
     """
-    failures = [F.count_if(F.expr(rule)).alias(f"{name}_failed") for name, rule in MILD_RULES.items()]
+    failures = [F.count_if(F.expr(rule.format(times=1))).alias(f"{name}_failed") for name, rule in MILD_RULES.items()]
     hosts = stored(measured.where("host is not null").groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"), *failures), "host_failures")
     rate = {name: F.col(f"{name}_failed") / F.col("n_docs") for name in MILD_RULES}
     means = hosts.agg(*[(F.sum(f"{name}_failed") / F.sum("n_docs")).alias(name) for name in MILD_RULES]).first()
@@ -117,21 +121,22 @@ def host_habits(measured: DataFrame) -> DataFrame:
         mean, spread = means[name] or 0.0, spreads[name] or 0.0
         weight = max(mean * (1 - mean) / spread - 1, 1.0) if spread else 1e9
         shrunken = (F.col(f"{name}_failed") + F.lit(mean * weight)) / (F.col("n_docs") + F.lit(weight))
-        judged += [shrunken.alias(f"{name}_rate"), (shrunken >= max(HABITUAL_RATE, HABITUAL_LIFT * mean)).alias(f"{name}_habitual")]
+        times = F.try_divide(F.lit(max(HABITUAL_RATE, HABITUAL_LIFT * mean)), shrunken)
+        judged += [shrunken.alias(f"{name}_rate"), F.greatest(F.lit(1.0), F.least(F.lit(MOST_TIMES), times)).alias(f"{name}_times")]
     return stored(hosts.select("host", "n_docs", *judged), "host_habits")
 
 
 def with_verdicts(measured: DataFrame, habits: DataFrame) -> DataFrame:
-    """``measured`` with ``base_failed`` and ``kept``. Documents without a host answer to the base rules only."""
+    """``measured`` with ``base_failed`` and ``kept``."""
     broken = F.lit(False)
     for name, rule in MILD_RULES.items():
-        broken = broken | (F.expr(rule) & F.coalesce(F.col(f"{name}_habitual"), F.lit(False)))
+        broken = broken | F.expr(rule.format(times=f"coalesce({name}_times, {MOST_TIMES}D)"))
     judged = measured.join(habits.drop("n_docs"), "host", "left")
     return judged.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~broken)
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, that break no base rule and no habit of their host.
+    """The rows of ``docs``, unchanged, that break no base rule and stay within the limits of their host.
 
     Needs ``text`` and ``source``; any other columns are carried, whatever their
     names. The text is measured twice, which costs less than moving it.

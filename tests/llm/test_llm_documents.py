@@ -31,6 +31,15 @@ def test_habits_of_hosts(spark):
     assert {(r.source, r["count"]) for r in kept.groupBy("source").count().collect()} >= {("good", 200), ("bad", 10), (None, 1)}
 
 
+def test_bad_documents_spread_over_hosts(spark):
+    """Every host has a few texts full of symbols: they go, and texts with some symbols stay."""
+    marked = lambda n: " ".join(word + "#" * (i < n) for i, word in enumerate(WORDS[:100]))
+    rows = [(f"host{i % 10}", 30 if i < 10 else 15 if i < 20 else 0) for i in range(200)] + [(None, 30), (None, 15)]
+    docs = spark.createDataFrame([(n, marked(n), h) for h, n in rows], "doc_id bigint, text string, source string")
+    kept = quality.keep_good_documents(docs).groupBy("doc_id").count().collect()
+    assert {tuple(r) for r in kept} == {(0, 180), (15, 11)}
+
+
 def test_near_copies_equal_brute_force(documents):
     pick = random.Random(3)
     base = [pick.choices(WORDS, k=200) for _ in range(4)]
