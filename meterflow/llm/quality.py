@@ -28,7 +28,7 @@ MILD_RULES = {
 }
 #: No host gets more than so many times a limit; documents without a host get as much.
 MOST_TIMES = 2.0
-#: A host breaks a rule habitually at this shrunken rate or more, if that is also so many times the rate over all hosts.
+#: A host breaks a rule habitually at this shrunken rate or more, if that is also so many times the rate over all other hosts.
 HABITUAL_RATE = 0.2
 HABITUAL_LIFT = 2.0
 
@@ -105,23 +105,28 @@ def base_failed() -> Column:
 def host_habits(measured: DataFrame) -> DataFrame:
     """For each ``host``, its documents, and for each milder rule the shrunken failure rate and how many times the limit its documents may reach.
 
-    Documents without a host are left out. The prior's mean is the failure rate
+    Documents without a host are left out. A host is compared with the documents
+    of all others, so its own size doesn't raise what it is held to. A single host
+    has no others, and ``HABITUAL_RATE`` alone decides. The prior's mean is the failure rate
     over all hosts; its weight, in documents, follows from how far the hosts'
     rates spread around that mean. Only that prior comes to the driver.
     """
     failures = [F.count_if(F.expr(rule.format(times=1))).alias(f"{name}_failed") for name, rule in MILD_RULES.items()]
     hosts = stored(measured.where("host is not null").groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"), *failures), "host_failures")
     rate = {name: F.col(f"{name}_failed") / F.col("n_docs") for name in MILD_RULES}
-    means = hosts.agg(*[(F.sum(f"{name}_failed") / F.sum("n_docs")).alias(name) for name in MILD_RULES]).first()
+    totals = hosts.agg(F.sum("n_docs").alias("n_docs"), *[F.sum(f"{name}_failed").alias(name) for name in MILD_RULES]).first()
+    n_docs = totals["n_docs"] or 0
+    means = {name: totals[name] / n_docs if n_docs else 0.0 for name in MILD_RULES}
     spreads = hosts.agg(*[
         (F.sum(F.col("n_docs") * (rate[name] - F.lit(means[name])) ** 2) / F.sum("n_docs")).alias(name) for name in MILD_RULES
     ]).first()
     judged = []
     for name in MILD_RULES:
-        mean, spread = means[name] or 0.0, spreads[name] or 0.0
+        mean, spread = means[name], spreads[name] or 0.0
         weight = max(mean * (1 - mean) / spread - 1, 1.0) if spread else 1e9
         shrunken = (F.col(f"{name}_failed") + F.lit(mean * weight)) / (F.col("n_docs") + F.lit(weight))
-        times = F.try_divide(F.lit(max(HABITUAL_RATE, HABITUAL_LIFT * mean)), shrunken)
+        others = F.coalesce(F.try_divide(F.lit(totals[name]) - F.col(f"{name}_failed"), F.lit(n_docs) - F.col("n_docs")), F.lit(0.0))
+        times = F.try_divide(F.greatest(F.lit(HABITUAL_RATE), HABITUAL_LIFT * others), shrunken)
         judged += [shrunken.alias(f"{name}_rate"), F.greatest(F.lit(1.0), F.least(F.lit(MOST_TIMES), times)).alias(f"{name}_times")]
     return stored(hosts.select("host", "n_docs", *judged), "host_habits")
 

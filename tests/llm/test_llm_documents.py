@@ -40,6 +40,24 @@ def test_bad_documents_spread_over_hosts(spark):
     assert {tuple(r) for r in kept} == {(0, 180), (15, 11)}
 
 
+def test_size_of_a_host_does_not_excuse_it(spark):
+    """Hosts of any share of the documents lose those with some symbols if they have many such documents."""
+    text = " ".join(WORDS[100:200])
+    marked = text.replace(" ", "# ", 15)
+
+    def kept(**hosts):
+        rows = [(h, marked if i < bad else text) for h, (bad, size) in hosts.items() for i in range(size)]
+        docs = spark.createDataFrame([(i, t, h) for i, (h, t) in enumerate(rows)], "doc_id bigint, text string, source string")
+        return {r.source: r["count"] for r in quality.keep_good_documents(docs).groupBy("source").count().collect()}
+
+    others = {f"host{i}": (15, 100) for i in range(4)}
+    for size in (100, 200, 800):
+        assert kept(large=(size * 55 // 100, size), **others) == {"large": size * 45 // 100, **dict.fromkeys(others, 100)}
+    assert kept(only=(55, 100)) == {"only": 45}
+    assert kept(only=(100, 100)) == {}
+    assert kept(only=(5, 100)) == {"only": 100}
+
+
 def test_near_copies_equal_brute_force(documents):
     pick = random.Random(3)
     base = [pick.choices(WORDS, k=200) for _ in range(4)]
