@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import bpe, decontamination, line_dedup, near_dedup, quality
-from meterflow.llm.tables import read_table, stored, text_hash
+from meterflow.llm.tables import read_table, stored
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -33,11 +33,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_dedup.group_documents(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash().alias("text_hash"))
-    return rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_semi").select("row.*")
+    """Keep one document of each group of near copies."""
+    return near_dedup.keep_one_of_each_group(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

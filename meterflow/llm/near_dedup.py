@@ -220,11 +220,12 @@ def across(banded: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFra
 
 
 def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``, the smallest id in its group, for each row of ``docs``.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``, the smallest id in its group, and ``component`` for each row of ``docs``.
 
     Needs ``doc_id`` and ``text`` and carries no other column. Words stand
     between ASCII blanks and differ if more than the case of A to Z differs.
     Documents without words are alone. Null ids count as larger than all others.
+    ``component`` tells groups apart that share their smallest id; it is null for documents without words.
     """
     sketches = sketch(docs, words)
     nodes = stored(
@@ -247,7 +248,27 @@ def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         groups = stored(components(links.unionAll(more)), "groups")
     members = sketches.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = members.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return members.join(first, "component", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return members.join(first, "component", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component")
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One row of ``docs``, unchanged, of each group: the one with the smallest id, then text hash, then place in ``docs``.
+
+    Of documents without words, only rows with the same id and text are a group.
+    """
+    key = ["doc_id", "text_hash"]
+    copies = group_documents(docs).groupBy("component", *key).agg(F.count(F.lit(1)).alias("n"))
+    alone = F.when(F.col("component").isNull(), F.struct(*key)).alias("alone")
+    first = copies.groupBy("component", alone).agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *key, "n")).alias("first"))
+    kept = stored(first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"), "first.n"), "kept_documents")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash().alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    found = rows.join(kept.where("n = 1"), same, "left_semi").select("row")
+    repeated = kept.where("n > 1")
+    if repeated.limit(1).count():
+        placed = rows.withColumn("place", F.monotonically_increasing_id()).join(repeated, same, "left_semi")
+        found = found.unionAll(placed.groupBy(*key).agg(F.min_by("row", "place").alias("row")).select("row"))
+    return found.select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,6 +83,18 @@ def test_near_copies_equal_brute_force(documents):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_row_stays_of_each_group(documents):
+    """Also where rows repeat, near copies or different texts share an id, or no row has one."""
+    text = lambda n: " ".join(WORDS[n : n + 80])
+    rows = [(1, text(0))] * 3 + [(2, text(100)), (2, text(100) + " end"), (2, text(200))] + [(None, text(300)), (None, text(300) + " end")]
+    rows += [(None, text(400))] * 2 + [(3, text(0)), (None, text(200)), (4, ""), (5, ""), (5, "")]
+    docs = documents(rows)
+    kept = near_dedup.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    got = sorted(((r.doc_id or 0), r.text.removesuffix(" end")) for r in kept.collect())
+    assert got == sorted([(1, text(0)), (2, text(100)), (2, text(200)), (0, text(300)), (0, text(400)), (4, ""), (5, "")])
+
+
 def test_benchmark_passages(spark, documents, monkeypatch):
     item = " ".join(WORDS[:12])
     items = spark.createDataFrame([(1, item), (2, "Short; item"), (None, "x " * 9), (4, None), (5, "")], "item_id bigint, text string")

@@ -5,6 +5,14 @@ import random
 import corpus_pipeline
 
 
+def test_near_copies_without_distinct_ids(spark, scratch):
+    """Repeated rows and near copies without an id leave one row each."""
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in "ab"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1] + " end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(r.doc_id or 0 for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, scratch).collect()) == [0, 1]
+
+
 def test_each_stage_takes_effect(spark, scratch):
     pick = random.Random(1)
     prose = lambda: "\n".join(" ".join(f"word{pick.randrange(3000)}" for _ in range(12)) for _ in range(12))
