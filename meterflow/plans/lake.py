@@ -40,6 +40,7 @@ from meterflow.operators.tables import (
     read_in_order,
     replace_table,
 )
+from meterflow.plans.approx import row_identity
 from meterflow.plans.trip_queries import GREEN_COLUMNS_SQL, GREEN_TYPED_CTE
 from meterflow.sources.catalog import TripTables, typed_trips
 from meterflow.sources.files import read_months
@@ -357,14 +358,32 @@ def master_append_keep_duplicates(spark: SparkSession, tables_dir: str, months:
     return rows_per_file(read_master(spark, master, GREEN))
 
 
+def content_digest(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes, equal for equal rows in any order."""
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(row_identity(rows, rows.columns).cast("decimal(20,0)"))).first())
+
+
+def redeclare_loaded_master(spark: SparkSession, rows: DataFrame, spec: FeedSpec, database: str) -> str:
+    """Load ``rows`` into the feed's master, declare it again, and fail if that changed its rows; return its name."""
+    master = declare_master(spark, database, spec)
+    insert_by_name(typed_trips(rows, spec).withColumnRenamed(SOURCE_FILE, FILE_NAME), master)
+    before = content_digest(read_master(spark, master, spec))
+    declare_master(spark, database, spec)
+    after = content_digest(read_master(spark, master, spec))
+    if after != before:
+        raise RuntimeError(f"declaring {master} again changed its rows: {before[0]} before, {after[0]} after")
+    return master
+
+
 def create_master_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declare the green master in a fresh catalog database and read it back.
 
-    On a fresh catalog the table is empty; declaring it again never changes an
-    existing table. Stored trips that lack a column of the master fail the job.
+    On a fresh catalog the table is empty. That declaring never changes an
+    existing table is checked first, on a master that holds the stored trips.
     """
-    typed_trips(TripTables(spark, tables_dir).raw_trips(GREEN), GREEN)
     root = work_dir(spark, "create_master")
+    loaded = fresh_database(spark, "declare_again", root + "/loaded")
+    redeclare_loaded_master(spark, TripTables(spark, tables_dir).raw_trips(GREEN), GREEN, loaded)
     db = fresh_database(spark, "declare", root + "/warehouse")
     name = declare_master(spark, db, GREEN)
     return read_master(spark, name, GREEN)

@@ -112,6 +112,18 @@ def test_create_master_if_absent_keeps_existing(spark, scratch):
     assert lake.read_master(spark, load.master, GREEN).count() == before == 700
 
 
+def test_create_master_fails_if_an_existing_one_changes(spark, monkeypatch):
+    declare = lake.create_table_if_absent
+
+    def replace(spark, name, *args, **kwargs):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        return declare(spark, name, *args, **kwargs)
+
+    monkeypatch.setattr(lake, "create_table_if_absent", replace)
+    with pytest.raises(RuntimeError, match="changed its rows: 700 before, 0 after"):
+        lake.create_master_if_absent(spark, tables("sf0.001"))
+
+
 
 
 
