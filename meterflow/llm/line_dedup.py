@@ -2,7 +2,8 @@
 
 Every three consecutive lines form a window. Windows are compared over the
 whole corpus; the first occurrence, by ``doc_id`` and then by position, stays.
-The lines that later occurrences cover are merged and removed.
+The lines that later occurrences cover are merged and removed, but for those that
+also belong to the first occurrence of another window.
 """
 
 from __future__ import annotations
@@ -15,17 +16,17 @@ from meterflow.llm.tables import attach, read_table, stored, text_hash
 WINDOW_LINES = 3
 
 
-def _lines() -> Column:
-    return F.split(F.coalesce("text", F.lit("")), "\n")
+def _lines_of(text: str) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the sorted line numbers (``starts``) where a repeated window begins.
+    """``doc_id``, ``text_hash`` and the line numbers where repeated windows begin: ``later`` occurrences, and ``firsts``.
 
     Windows without a word are ignored. Groups of equal windows are reduced to
     their first occurrence before any shuffle, so frequent lines stay cheap.
     """
-    lines = docs.select("doc_id", text_hash().alias("text_hash"), _lines().alias("lines"))
+    lines = docs.select("doc_id", text_hash().alias("text_hash"), _lines_of("text").alias("lines"))
     window = lambda i: [F.get("lines", i + k) for k in range(WINDOW_LINES)]
     hashed = F.transform(
         F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES),
@@ -43,8 +44,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     )
     place = F.struct("doc_id", "text_hash", "start")
     firsts = windows.groupBy("key", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = windows.join(firsts, ["key", "check"]).where(~place.eqNullSafe(F.col("first")))
-    return later.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    found = windows.join(firsts, ["key", "check"]).withColumn("is_first", place.eqNullSafe(F.col("first")))
+    starts = [F.collect_set(F.when(F.col("is_first") == wanted, F.col("start"))).alias(name) for name, wanted in [("later", False), ("firsts", True)]]
+    return found.groupBy("doc_id", "text_hash").agg(*starts).where(F.size("later") > 0)
+
+
+def _covered(starts: str) -> Column:
+    return F.flatten(F.transform(starts, lambda s: F.sequence(s, s + WINDOW_LINES - 1)))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -55,23 +61,15 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     are. Rows equal in id and text are one document and keep the same lines.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash().alias("text_hash"))
-    joined = attach(rows, repeated_windows(docs), "starts").select("row", F.col("row.text").alias("text"), "starts")
-    found = joined.select("row", "text", "starts", _lines().alias("lines"))
-    # What lies between one repeated window and the next is kept.
-    gaps = F.transform(
-        F.sequence(F.lit(0), F.size("starts")),
-        lambda i: F.struct(
-            F.coalesce(F.get("starts", i - 1) + WINDOW_LINES, F.lit(0)).alias("begin"),
-            F.coalesce(F.get("starts", i), F.size("lines")).alias("end"),
-        ),
-    )
-    pieces = F.transform(F.filter(gaps, lambda g: g["end"] > g["begin"]), lambda g: F.slice("lines", g["begin"] + 1, g["end"] - g["begin"]))
-    kept = found.select("row", "text", "starts", F.size("lines").alias("n"), F.when(F.col("starts").isNotNull(), F.flatten(pieces)).alias("kept"))
+    joined = attach(rows, repeated_windows(docs), "later", "firsts").select("row", F.col("row.text").alias("text"), "later", "firsts", _lines_of("row.text").alias("lines"))
+    removed = F.array_except(_covered("later"), _covered("firsts"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
+    kept = joined.select("row", "text", "lines", F.size("lines").alias("n"), F.when(F.col("later").isNotNull(), numbers).alias("numbers"))
     return kept.select(
         "row",
-        F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
+        F.when(F.col("numbers").isNull(), F.col("text")).otherwise(F.array_join(F.transform("numbers", lambda i: F.get("lines", i)), "\n")).alias("text"),
         F.col("n").cast("long").alias("n_lines"),
-        F.coalesce(F.col("n") - F.size("kept"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce(F.col("n") - F.size("numbers"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.llm.repeats import Places, repeated_places
-from meterflow.llm.rolling import between, prefixes, run_starts, word_hashes
+from meterflow.llm.rolling import between, exact_between, exact_prefixes, prefixes, run_starts, word_edges, word_hashes
 from meterflow.llm.tables import attach, read_table, stored, text_hash
 
 WINDOW_WORDS = 35
@@ -35,8 +35,10 @@ def probes(batch: pa.RecordBatch) -> Places:
 
 
 def windows(batch: pa.RecordBatch) -> Places:
-    """The windows that hold a hit, given as ``places``."""
-    words, firsts = word_hashes(batch.column("text").to_pylist())
+    """The windows that hold a hit, given as ``places``; their bytes are hashed, with one blank between words."""
+    texts = [b" ".join(text.split()) for text in batch.column("text").to_pylist()]
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    first_byte, end_byte, firsts = word_edges(data, texts)
     near = np.zeros(firsts[-1] + 1, np.int64)
     for first, hits in zip(firsts, batch.column("places").to_pylist()):
         at = np.frombuffer(hits, "<u4").astype(np.int64)
@@ -44,7 +46,8 @@ def windows(batch: pa.RecordBatch) -> Places:
         np.add.at(near, first + at + 1, -1)
     begin = run_starts(firsts, WINDOW_WORDS)
     begin = begin[np.cumsum(near)[begin] > 0]
-    return Places(firsts, begin, between(prefixes(words), begin, begin + WINDOW_WORDS), np.ones(len(begin), bool))
+    hashes = exact_between(exact_prefixes(data), first_byte[begin], end_byte[begin + WINDOW_WORDS - 1])
+    return Places(firsts, begin, hashes, np.ones(len(begin), bool))
 
 
 def keep(text: bytes, repeated: bytes | None) -> tuple[int, int, str]:

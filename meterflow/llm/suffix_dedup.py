@@ -10,7 +10,8 @@ the anchor, those that also share the bytes after it are neighbours in that
 order. Strings found so are compared byte by byte.
 
 An anchor that very many parts of the corpus have would gather too much in one
-task. Strings with such anchors are spread over the tasks by hashes of their own.
+task. Strings with such anchors are spread over the tasks by hashes of their own,
+which are equal for different strings with a chance of one in 10**15.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.llm.repeats import FOUND, FOUND_ARROW, FREQUENT, Places, by_document, chunks, directory, repeated_places
-from meterflow.llm.rolling import INVERSE, between, powers, prefixes, run_starts, sliding_least
+from meterflow.llm.rolling import EXACT_INVERSE, PRIME, between, exact_between, exact_powers, exact_prefixes, mixed, prefixes, run_starts, sliding_least
 from meterflow.llm.tables import attach, read_table, stored, text_hash
 
 LENGTH = 400
@@ -43,24 +44,24 @@ PIECES = "chunk bigint, part bigint, anchors binary, starts binary, before binar
 PIECES_ARROW = pa.schema([FOUND_ARROW.field("chunk"), ("part", pa.int64()), *((c, pa.binary()) for c in ("anchors", "starts", "before", "counts", "text")), FOUND_ARROW.field("docs")])
 
 
-def strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where texts begin in the joined bytes, where strings of ``LENGTH`` begin, their anchors' places, all anchor hashes and prefix hashes."""
+def strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where texts begin in the joined bytes, where strings of ``LENGTH`` begin, their anchors' places, and all anchor hashes."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     firsts = np.concatenate([[0], np.cumsum([len(text) for text in texts])])
     begin = run_starts(firsts, LENGTH)
-    prefix = prefixes(data)
     if not len(begin):
-        return firsts, begin, begin, np.zeros(0, np.uint64), prefix
+        return firsts, begin, begin, np.zeros(0, np.uint64)
     place = np.arange(len(data) - ANCHOR + 1)
-    hashes = between(prefix, place, place + ANCHOR)
+    hashes = between(prefixes(data), place, place + ANCHOR)
     low = np.uint64((1 << len(data).bit_length()) - 1)
     # Of equal hashes the leftmost counts, so the place fills the low bits.
     anchors = sliding_least(hashes & ~low | place.astype(np.uint64), LENGTH - ANCHOR + 1)[begin] & low
-    return firsts, begin, anchors.astype(np.int64), hashes, prefix
+    # The smallest hashes have alike high bits; mixed again, they deal anchors evenly.
+    return firsts, begin, anchors.astype(np.int64), mixed(hashes)
 
 
 def anchors(batch: pa.RecordBatch) -> Places:
-    firsts, _, places, hashes, _ = strings(batch.column("text").to_pylist())
+    firsts, _, places, hashes = strings(batch.column("text").to_pylist())
     places = np.unique(places)
     return Places(firsts, places, hashes[places], np.ones(len(places), bool))
 
@@ -76,9 +77,13 @@ def _marked(batch: pa.RecordBatch, firsts: np.ndarray, frequent: bool) -> np.nda
 
 def frequent_strings(batch: pa.RecordBatch) -> Places:
     """All strings whose anchor is frequent, by hashes of their own."""
-    firsts, begin, places, _, prefix = strings(batch.column("text").to_pylist())
+    texts = batch.column("text").to_pylist()
+    firsts, begin, places, _ = strings(texts)
     begin = begin[_marked(batch, firsts, True)[places]]
-    return Places(firsts, begin, between(prefix, begin, begin + LENGTH), np.ones(len(begin), bool))
+    if not len(begin):
+        return Places(firsts, begin, np.zeros(0, np.uint64), np.zeros(0, bool))
+    prefix = exact_prefixes(np.frombuffer(b"".join(texts), np.uint8))
+    return Places(firsts, begin, exact_between(prefix, begin, begin + LENGTH), np.ones(len(begin), bool))
 
 
 class Suffixes:
@@ -86,12 +91,12 @@ class Suffixes:
 
     def __init__(self, text: bytes, begin: np.ndarray, end: np.ndarray):
         self.text, self.begin, self.end = text, begin.tolist(), end.tolist()
-        self.prefix = prefixes(np.frombuffer(text, np.uint8))
-        self.powers = powers(INVERSE, len(self.prefix))
+        self.prefix = exact_prefixes(np.frombuffer(text, np.uint8))
+        self.powers = exact_powers(EXACT_INVERSE, len(self.prefix))
         self.hashes, self.inverse = memoryview(self.prefix), memoryview(self.powers)
 
     def _run(self, begin: int, length: int) -> int:
-        return (self.hashes[begin + length] - self.hashes[begin]) * self.inverse[begin] & 0xFFFFFFFFFFFFFFFF
+        return (self.hashes[begin + length] - self.hashes[begin]) * self.inverse[begin] % PRIME
 
     def compare(self, i: int, j: int) -> int:
         """Below 0 if suffix ``i`` sorts before ``j``: halve the range in which their common beginning ends."""
@@ -133,9 +138,9 @@ def repeated_strings(kinds: np.ndarray, before: np.ndarray, counts: np.ndarray,
         own = active[(before[active] >= left) & (before[active] - counts[active] < left)]
         if len(own) < 2:
             continue
-        head = between(suffixes.prefix, middle[own] - left, middle[own], suffixes.powers) ^ (group[own].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        head = exact_between(suffixes.prefix, middle[own] - left, middle[own], suffixes.powers) ^ (group[own].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         own = own[np.argsort(head, kind="stable")]
-        whole = between(suffixes.prefix, middle[own] - left, middle[own] - left + LENGTH, suffixes.powers)
+        whole = exact_between(suffixes.prefix, middle[own] - left, middle[own] - left + LENGTH, suffixes.powers)
         alike = np.flatnonzero((whole[1:] == whole[:-1]) & (group[own[1:]] == group[own[:-1]]))
         if len(alike):
             pieces.append(np.stack([own[alike], own[alike + 1]]))
@@ -166,7 +171,7 @@ def sorted_repeats(near: DataFrame, text_bytes: int) -> DataFrame:
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(chunks(batches, CHUNK_BYTES)):
             texts, chunk = batch.column("text").to_pylist(), first + number
-            firsts, begin, places, hashes, prefix = strings(texts)
+            firsts, begin, places, hashes = strings(texts)
             wanted = _marked(batch, firsts, False)[places] if len(begin) else np.zeros(0, bool)
             begin, places, data = begin[wanted], places[wanted], b"".join(texts)
             rows = [{"chunk": chunk, "part": -1 - chunk, "docs": directory(batch, firsts)}]
@@ -175,11 +180,11 @@ def sorted_repeats(near: DataFrame, text_bytes: int) -> DataFrame:
                 counts, at, kinds = np.diff(starts, append=len(begin)), begin[starts], hashes[places[starts]]
                 before, sizes = places[starts] - at, counts + LENGTH - 1
                 # Pieces that are equal within the chunk, as in text that repeats itself, all repeat; one stands for them.
-                alike = between(prefix, at, at + sizes) ^ before.astype(np.uint64)
-                _, one, which, times = np.unique(alike, return_index=True, return_inverse=True, return_counts=True)
+                found: dict[tuple[int, bytes], int] = {}
+                alike = [found.setdefault((b, data[a : a + n]), i) for i, (b, a, n) in enumerate(zip(before.tolist(), at.tolist(), sizes.tolist()))]
+                one, which, times = np.unique(alike, return_inverse=True, return_counts=True)
                 again = times[which] > 1
                 rows[0]["starts"] = begin[np.repeat(again, counts)].astype("<u4").tobytes()
-                one = np.sort(one)  # neighbours overlap and compress well
                 at, counts, kinds, before = at[one], counts[one], kinds[one], before[one]
                 part = (kinds >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
                 for p in np.unique(part):
