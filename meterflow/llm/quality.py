@@ -6,7 +6,8 @@ habitually is held to the limit itself, any other gets up to twice as much, so a
 document that is far beyond the limit is rejected wherever it comes from.
 
 Small hosts say little, so every host's failure rate is shrunk towards the rate
-over all hosts, with a beta prior fitted to the spread of the hosts' own rates.
+over all hosts, with a beta prior fitted to the spread of the hosts' own rates
+beyond what chance alone makes of hosts of their size.
 """
 
 from __future__ import annotations
@@ -108,13 +109,13 @@ def host_habits(measured: DataFrame) -> DataFrame:
     Documents without a host are left out. A host is compared with the documents
     of all others, so its own size doesn't raise what it is held to. A single host
     has no others, and ``HABITUAL_RATE`` alone decides. The prior's mean is the failure rate
-    over all hosts; its weight, in documents, follows from how far the hosts'
-    rates spread around that mean. Only that prior comes to the driver.
+    over all hosts; its weight, in documents, follows from how much further the hosts'
+    rates spread around that mean than those of equal hosts would by chance. Only that prior comes to the driver.
     """
     failures = [F.count_if(F.expr(rule.format(times=1))).alias(f"{name}_failed") for name, rule in MILD_RULES.items()]
     hosts = stored(measured.where("host is not null").groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"), *failures), "host_failures")
     rate = {name: F.col(f"{name}_failed") / F.col("n_docs") for name in MILD_RULES}
-    totals = hosts.agg(F.sum("n_docs").alias("n_docs"), *[F.sum(f"{name}_failed").alias(name) for name in MILD_RULES]).first()
+    totals = hosts.agg(F.count(F.lit(1)).alias("n_hosts"), F.sum("n_docs").alias("n_docs"), *[F.sum(f"{name}_failed").alias(name) for name in MILD_RULES]).first()
     n_docs = totals["n_docs"] or 0
     means = {name: totals[name] / n_docs if n_docs else 0.0 for name in MILD_RULES}
     spreads = hosts.agg(*[
@@ -122,8 +123,10 @@ def host_habits(measured: DataFrame) -> DataFrame:
     ]).first()
     judged = []
     for name in MILD_RULES:
-        mean, spread = means[name], spreads[name] or 0.0
-        weight = max(mean * (1 - mean) / spread - 1, 1.0) if spread else 1e9
+        mean = means[name]
+        chance = mean * (1 - mean) * totals["n_hosts"] / max(n_docs, 1)
+        spread = (spreads[name] or 0.0) - chance
+        weight = max(mean * (1 - mean) / spread - 1, 1.0) if spread > 1e-9 else 1e9
         shrunken = (F.col(f"{name}_failed") + F.lit(mean * weight)) / (F.col("n_docs") + F.lit(weight))
         others = F.coalesce(F.try_divide(F.lit(totals[name]) - F.col(f"{name}_failed"), F.lit(n_docs) - F.col("n_docs")), F.lit(0.0))
         times = F.try_divide(F.greatest(F.lit(HABITUAL_RATE), HABITUAL_LIFT * others), shrunken)
@@ -144,9 +147,9 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, that break no base rule and stay within the limits of their host.
 
     Needs ``text`` and ``source``; any other columns are carried, whatever their
-    names. The text is measured twice, which costs less than moving it.
+    names. Rows are stored with their counts, since measuring costs more than moving them.
     """
-    measured = measure(docs).withColumn("host", F.col("row.source"))
+    measured = stored(measure(docs).withColumn("host", F.col("row.source")), "measured_documents")
     return with_verdicts(measured, host_habits(measured)).where("kept").select("row.*")
 
 

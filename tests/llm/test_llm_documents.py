@@ -40,6 +40,15 @@ def test_bad_documents_spread_over_hosts(spark):
     assert {tuple(r) for r in kept} == {(0, 180), (15, 11)}
 
 
+def test_small_hosts_are_judged_like_large_ones(spark):
+    """The same documents, a tenth of them with some symbols, from five hosts or each from a host of its own."""
+    text = " ".join(WORDS[:100])
+    marked = text.replace(" ", "# ", 15)
+    for hosts in (5, 1000):
+        rows = [(i, marked if i % 10 == 0 else text, f"host{i // 10 % hosts if hosts == 5 else i}") for i in range(1000)]
+        assert quality.keep_good_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).count() == 1000
+
+
 def test_size_of_a_host_does_not_excuse_it(spark):
     """Hosts of any share of the documents lose those with some symbols if they have many such documents."""
     text = " ".join(WORDS[100:200])
@@ -167,7 +176,7 @@ def test_archives_round_trip(spark, scratch, monkeypatch):
     got = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes, r.payload and bytes(r.payload).decode()) for r in warc.read_records(index, scratch + "/archives").collect()}
     size = len(long.encode())
     revisit = ("revisit", 1, size, None)
-    assert got == {1: ("response", None, size, long), 2: revisit, 3: revisit, None: revisit, 4: ("response", None, 5, "short"), 5: ("response", None, 5, "short"), 6: ("response", None, 0, "")} or got[6][3] in ("", b"")
+    assert got == {1: ("response", None, size, long), 2: revisit, 3: revisit, None: revisit, 4: ("response", None, 5, "short"), 5: ("response", None, 5, "short"), 6: ("response", None, 0, b"")}
     assert warc.read_records(index.where("page_id = 4"), scratch + "/archives").count() == 1
     assert [r[1:3] for r in warc.ranges([("a", 0, 10), ("a", 10, 5), ("a", 1 << 20, 5), ("b", 0, 3)])] == [(0, 15), (1 << 20, 5), (0, 3)]
 
