@@ -86,6 +86,14 @@ def frequent_strings(batch: pa.RecordBatch) -> Places:
     return Places(firsts, begin, exact_between(prefix, begin, begin + LENGTH), np.ones(len(begin), bool))
 
 
+def alike(text: bytes, begin: np.ndarray, sizes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each kind of equal pieces of ``text`` with the anchor at one place, and for each piece whether its kind has several."""
+    found: dict[tuple[int, bytes], int] = {}
+    kinds = [found.setdefault((b, text[a : a + n]), i) for i, (a, n, b) in enumerate(zip(begin.tolist(), sizes.tolist(), before.tolist()))]
+    one, which, times = np.unique(kinds, return_inverse=True, return_counts=True)
+    return one.astype(np.int64), (times > 1)[which]
+
+
 class Suffixes:
     """Suffixes of pieces of text, compared by the hashes of their prefixes."""
 
@@ -180,10 +188,7 @@ def sorted_repeats(near: DataFrame, text_bytes: int) -> DataFrame:
                 counts, at, kinds = np.diff(starts, append=len(begin)), begin[starts], hashes[places[starts]]
                 before, sizes = places[starts] - at, counts + LENGTH - 1
                 # Pieces that are equal within the chunk, as in text that repeats itself, all repeat; one stands for them.
-                found: dict[tuple[int, bytes], int] = {}
-                alike = [found.setdefault((b, data[a : a + n]), i) for i, (b, a, n) in enumerate(zip(before.tolist(), at.tolist(), sizes.tolist()))]
-                one, which, times = np.unique(alike, return_inverse=True, return_counts=True)
-                again = times[which] > 1
+                one, again = alike(data, at, sizes, before)
                 rows[0]["starts"] = begin[np.repeat(again, counts)].astype("<u4").tobytes()
                 at, counts, kinds, before = at[one], counts[one], kinds[one], before[one]
                 part = (kinds >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
@@ -199,8 +204,16 @@ def sorted_repeats(near: DataFrame, text_bytes: int) -> DataFrame:
         if rows[0]["docs"] is not None:
             return pa.Table.from_pylist([{"chunk": r["chunk"], "places": r["starts"] or b"", "docs": r["docs"]} for r in rows], FOUND_ARROW)
         joined = lambda name, kind="<u4": np.frombuffer(b"".join([r[name] for r in rows]), kind)
-        starts = joined("starts").astype(np.int64)
-        pieces, strings_ = repeated_strings(joined("anchors", "<u8"), joined("before").astype(np.int64), joined("counts").astype(np.int64), b"".join([r["text"] for r in rows]))
+        text, starts, before, counts = b"".join([r["text"] for r in rows]), *(joined(name).astype(np.int64) for name in ("starts", "before", "counts"))
+        sizes = counts + LENGTH - 1
+        begin = np.cumsum(sizes) - sizes
+        # All strings of pieces that other chunks have too are repeated; only one piece of each kind is sorted.
+        one, again = alike(text, begin, sizes, before)
+        kinds = b"".join([text[a : a + n] for a, n in zip(begin[one].tolist(), sizes[one].tolist())])
+        pieces, strings_ = repeated_strings(joined("anchors", "<u8")[one], before[one], counts[one], kinds)
+        copies = np.repeat(np.flatnonzero(again), counts[again])
+        within = np.arange(len(copies)) - np.repeat(np.cumsum(counts[again]) - counts[again], counts[again])
+        pieces, strings_ = np.concatenate([one[pieces], copies]), np.concatenate([strings_, within])
         chunk = np.repeat(np.arange(len(rows)), [len(r["starts"]) // 4 for r in rows])[pieces]
         places = starts[pieces] + strings_
         out = [{"chunk": r["chunk"], "places": np.unique(places[chunk == n]).astype("<u4").tobytes()} for n, r in enumerate(rows)]
