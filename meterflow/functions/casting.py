@@ -79,10 +79,7 @@ def typed_column(source: Column, source_type: DataType, target: DataType, name:
         return source
     if isinstance(target, IntegralType) and not isinstance(source_type, IntegralType):
         # Doubles such as 2.0 read from drifting files: whole values only.
-        dec = source.cast("decimal(38,6)")
-        return F.when(dec != F.floor(dec), _fail(name, "bigint", source.cast("string"))).otherwise(
-            dec.cast(target)
-        )
+        return F.when(source != F.floor(source), _fail(name, "bigint", source.cast("string"))).otherwise(F.floor(source).cast(target))
     return source.cast(target)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.config import shared_root
+from meterflow.config import shared_root, work_dir
 from meterflow.functions.timeparts import calendar_day
 from meterflow.operators.filters import day_span, time_closed
 
@@ -64,13 +64,24 @@ def create_external_table(
     return spark.table(name)
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Materialize ``df`` as the managed table ``name``, replacing any earlier one."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Materialize ``df`` as the managed table ``name``, replacing any earlier version in one step.
+
+    The new version is written to a folder of its own, and the table then switches to it,
+    so a write that fails leaves the old version in place and readers always
+    see one whole version; ``df`` may read the table itself. Only where the columns change
+    is the table declared anew, after the write. Files of the version before stay, for readers under way.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        df.write.format("parquet").saveAsTable(name)
+        return spark.table(name)
+    folder = work_dir(spark, f"{name}_version")
+    df.write.parquet(folder)
+    if spark.table(name).schema.simpleString() == df.schema.simpleString():
+        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{folder}'")
+        return spark.table(name)
+    return create_external_table(spark, name, folder, schema=df.schema)
 
 
 def create_table_if_absent(
@@ -208,10 +219,9 @@ def upsert_into(spark: SparkSession, name: str, staged: DataFrame, keys: list[st
     """Upsert ``staged`` into table ``name`` by ``keys`` and write the result back.
 
     With ``partition_by``, only the partitions that hold a staged key now or
-    will hold it are read, merged and replaced; all others are left alone. If
-    the merge empties a partition, the whole table is written anew, because
-    replacing partitions cannot leave one empty. The merged rows are
-    checkpointed first, because the write replaces files the merge reads.
+    will hold it are read, merged and replaced; all others are left alone. A partition
+    that the merge empties is dropped. The merged rows are checkpointed first,
+    because the write replaces files the merge reads. An upsert that breaks off can be repeated.
     """
     target = spark.table(name)
     if not partition_by:
@@ -221,13 +231,10 @@ def upsert_into(spark: SparkSession, name: str, staged: DataFrame, keys: list[st
     current = partition_values(target.join(staged.select(*keys), keys, "left_semi"), partition_by)
     touched = current | partition_values(staged, partition_by)
     merged = reliable_copy(merge_upsert(target.where(in_partitions(partition_by, touched)), staged, keys))
-    if current <= partition_values(merged, partition_by):
-        overwrite_partitions(merged, name)
-    else:
-        others = target.where(~F.coalesce(in_partitions(partition_by, touched), F.lit(False)))
-        everything = reliable_copy(others.unionByName(merged))
-        with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            everything.select(*target.columns).write.insertInto(name, overwrite=True)
+    overwrite_partitions(merged, name)
+    for value in current - partition_values(merged, partition_by):
+        text = "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION (`{partition_by}` = {text})")
 
 
 def describe_database(spark: SparkSession, database: str) -> DataFrame:

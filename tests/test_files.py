@@ -95,3 +95,40 @@ def test_spread_read_keeps_rows(spark, green_files):
     spread, _ = files.read_months(spark, folder, GREEN, months, spread=True)
     assert "Rebalance" in spread._jdf.queryExecution().optimizedPlan().toString()
     assert spread.exceptAll(plain).count() == 0 and plain.exceptAll(spread).count() == 0
+
+
+def test_months_with_other_column_orders_load_together(spark, scratch):
+    """Values keep their blanks, commas and quotes; made up for the test."""
+    blank = dict.fromkeys(GREEN.columns, "1") | {"lpep_pickup_datetime": "2019-01-01 00:00:00", "lpep_dropoff_datetime": "2019-01-01 00:00:00"}
+    row = blank | {"store_and_fwd_flag": ' N, "x" ', "PULocationID": "7"}
+    options = {"header": True, "compression": "gzip", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    for month, columns in (("2019-01", GREEN.columns), ("2019-02", GREEN.columns[::-1])):
+        df = spark.createDataFrame([tuple(row[c] for c in columns)], ", ".join(f"`{c}` string" for c in columns))
+        df.write.options(**options).csv(f"{scratch}/{GREEN.file_name(month)}")
+    rows, missing = lake.read_csv_month_range(spark, scratch, GREEN, "2019-01", "2019-03")
+    assert missing == ["2019-03"]
+    found = {r["file_name"]: (r["store_and_fwd_flag"], r["PULocationID"]) for r in rows.collect()}
+    assert found == {GREEN.file_name(m): (' N, "x" ', 7) for m in ("2019-01", "2019-02")}
+
+
+def test_text_with_blanks_around_a_number_fails(spark, scratch):
+    df = spark.createDataFrame([(" 3 ",)], "PULocationID string").select(*[F.col("PULocationID").alias(c) for c in GREEN.columns])
+    df.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{scratch}/{GREEN.file_name('2019-01')}")
+    with pytest.raises(Exception, match="cannot type"):
+        lake.read_csv_month_range(spark, scratch, GREEN, "2019-01", "2019-01")[0].collect()
+
+
+def test_parquet_months_of_other_types_load_together(spark, scratch):
+    wanted = YELLOW.schema
+    whole = spark.createDataFrame([(5, 2.5)], "passenger_count bigint, trip_distance double")
+    drifted = spark.createDataFrame([("N", 2.0, 6.0), ("Y", 1.0, None)], "store_and_fwd_flag string, Trip_Distance double, passenger_count double")
+    fraction = spark.createDataFrame([(0.5000000001,)], "passenger_count double")
+    for month, df in (("2024-01", whole), ("2024-02", drifted), ("2024-03", fraction)):
+        df.write.parquet(f"{scratch}/{YELLOW.file_name(month)}")
+    rows, missing = files.read_months(spark, scratch, YELLOW, ["2024-01", "2024-02", "2024-04"])
+    assert missing == ["2024-04"] and [f.dataType for f in rows.schema][:-1] == [f.dataType for f in wanted]
+    found = rows.select("source_file", "passenger_count", "trip_distance", "store_and_fwd_flag", "VendorID").collect()
+    one, two = (YELLOW.file_name(m) for m in ("2024-01", "2024-02"))
+    assert sorted(map(tuple, found), key=str) == sorted([(one, 5, 2.5, None, None), (two, 6, 2.0, "N", None), (two, None, 1.0, "Y", None)], key=str)
+    with pytest.raises(Exception, match="cannot type"):
+        files.read_months(spark, scratch, YELLOW, ["2024-03"])[0].collect()

@@ -86,3 +86,29 @@ def test_upsert_moves_keys_between_partitions(spark, scratch):
         t.upsert_into(spark, name, _df(spark, [(key, "new", "p3"), (7, "g", "p1")]), ["k"], partition_by="part")
         want = [r for r in rows if r[0] != key] + [(key, "new", "p3"), (7, "g", "p1")]
         assert sorted(map(tuple, spark.table(name).select("k", "v", "part").collect()), key=str) == sorted(want, key=str)
+
+
+def test_a_failed_replacement_keeps_the_old_table(spark, scratch):
+    db = fresh_database(spark, "t", os.path.join(scratch, "wh"))
+    name = f"{db}.versions"
+    rows = lambda: sorted(tuple(r) for r in spark.table(name).collect())
+    t.replace_table(_df(spark, [(1, "a", "p")]), name)
+    reader = spark.table(name)
+    broken = _df(spark, [(2, "b", "p"), (3, "c", "p")]).repartition(2).selectExpr("k", "if(k = 3, raise_error('lost'), v) AS v", "part")
+    with pytest.raises(Exception, match="lost"):
+        t.replace_table(broken, name)
+    assert rows() == [(1, "a", "p")]
+    t.replace_table(spark.table(name).unionAll(_df(spark, [(4, "d", "p")])), name)
+    assert rows() == [(1, "a", "p"), (4, "d", "p")] and reader.count() == 1
+    t.replace_table(spark.table(name).select("k"), name)
+    assert rows() == [(1,), (4,)]
+
+
+def test_upsert_drops_a_partition_that_it_empties(spark, scratch):
+    db = fresh_database(spark, "t", os.path.join(scratch, "wh"))
+    name = f"{db}.moved"
+    _df(spark, [(1, "a", "it's"), (2, "b", "p2"), (3, "c", "p3"), (4, "d", None)]).write.format("parquet").partitionBy("part").saveAsTable(name)
+    before = {f for f in spark.table(name).where("part = 'p3'").inputFiles()}
+    t.upsert_into(spark, name, _df(spark, [(1, "A", "p2"), (4, "D", "p2")]), ["k"], partition_by="part")
+    assert sorted(tuple(r) for r in spark.table(name).select("k", "v", "part").collect()) == [(1, "A", "p2"), (2, "b", "p2"), (3, "c", "p3"), (4, "D", "p2")]
+    assert before == {f for f in spark.table(name).where("part = 'p3'").inputFiles()}
