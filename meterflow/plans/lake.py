@@ -183,6 +183,16 @@ def read_csv_month_range(spark: SparkSession, folder: str, spec: FeedSpec, first
     return typed_trips(rows, spec).select(F.col(SOURCE_FILE).alias(FILE_NAME), *spec.columns), missing
 
 
+def load_parquet_month_range(spark: SparkSession, folder: str, spec: FeedSpec, first: str, last: str, table: str) -> tuple[DataFrame, list[str]]:
+    """Replace ``table`` with the monthly Parquet files from ``first`` to ``last``, whatever their columns' types, order and case.
+
+    Returns the table as read back, ``file_name`` first, and the months without a file.
+    """
+    rows, missing = read_months(spark, folder, spec, months_between(first, last))
+    loaded = spark.createDataFrame([], spec.master_schema) if rows is None else rows.select(F.col(SOURCE_FILE).alias(FILE_NAME), *spec.columns)
+    return replace_table(loaded, table), missing
+
+
 def land_month(
     spark: SparkSession, rows: DataFrame, spec: FeedSpec, month: str, lake_dir: str, database: str
 ) -> DataFrame:
