@@ -51,6 +51,13 @@ def between(prefix: np.ndarray, begin: np.ndarray, end: np.ndarray, inverse: np.
     return mixed((prefix[end] - prefix[begin]) * (powers(INVERSE, len(prefix)) if inverse is None else inverse)[begin])
 
 
+def runs_of(prefix: np.ndarray, length: int) -> np.ndarray:
+    """``between`` for the runs of ``length`` from every place."""
+    hashes = prefix[length:] - prefix[: len(prefix) - length]
+    hashes *= powers(INVERSE, len(hashes))
+    return mixed(hashes)
+
+
 PRIME = (1 << 61) - 1
 #: Drawn by the driver and sent to all tasks with their functions.
 EXACT_BASE = secrets.randbelow(PRIME - 1000) + 500

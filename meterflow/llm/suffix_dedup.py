@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.llm.repeats import FOUND, FOUND_ARROW, FREQUENT, Places, by_document, chunks, directory, repeated_places
-from meterflow.llm.rolling import EXACT_INVERSE, PRIME, between, exact_between, exact_powers, exact_prefixes, mixed, prefixes, run_starts, sliding_least
+from meterflow.llm.rolling import EXACT_BASE, EXACT_INVERSE, PRIME, exact_between, exact_powers, exact_prefixes, mixed, prefixes, run_starts, runs_of, sliding_least
 from meterflow.llm.tables import attach, read_table, stored, text_hash
 
 LENGTH = 400
@@ -51,19 +51,19 @@ def strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     begin = run_starts(firsts, LENGTH)
     if not len(begin):
         return firsts, begin, begin, np.zeros(0, np.uint64)
-    place = np.arange(len(data) - ANCHOR + 1)
-    hashes = between(prefixes(data), place, place + ANCHOR)
+    hashes = runs_of(prefixes(data), ANCHOR)
+    place = np.arange(len(hashes))
     low = np.uint64((1 << len(data).bit_length()) - 1)
     # Of equal hashes the leftmost counts, so the place fills the low bits.
     anchors = sliding_least(hashes & ~low | place.astype(np.uint64), LENGTH - ANCHOR + 1)[begin] & low
-    # The smallest hashes have alike high bits; mixed again, they deal anchors evenly.
-    return firsts, begin, anchors.astype(np.int64), mixed(hashes)
+    return firsts, begin, anchors.astype(np.int64), hashes
 
 
 def anchors(batch: pa.RecordBatch) -> Places:
     firsts, _, places, hashes = strings(batch.column("text").to_pylist())
-    places = np.unique(places)
-    return Places(firsts, places, hashes[places], np.ones(len(places), bool))
+    places = places[np.diff(places, prepend=-1) > 0]  # anchors stand in the order of their strings
+    # The smallest hashes have alike high bits; mixed again, they deal anchors evenly.
+    return Places(firsts, places, mixed(hashes[places]), np.ones(len(places), bool))
 
 
 def _marked(batch: pa.RecordBatch, firsts: np.ndarray, frequent: bool) -> np.ndarray:
@@ -71,15 +71,17 @@ def _marked(batch: pa.RecordBatch, firsts: np.ndarray, frequent: bool) -> np.nda
     marks = np.zeros(firsts[-1] + 1, bool)
     for first, places in zip(firsts, batch.column("places").to_pylist()):
         places = np.frombuffer(places, "<u4").astype(np.int64)
-        marks[first + (places[places >= FREQUENT] - FREQUENT if frequent else places[places < FREQUENT])] = True
+        wanted = places[places >= FREQUENT] - FREQUENT if frequent else places[places < FREQUENT]
+        marks[first + wanted] = True
     return marks
 
 
 def frequent_strings(batch: pa.RecordBatch) -> Places:
     """All strings whose anchor is frequent, by hashes of their own."""
-    texts = batch.column("text").to_pylist()
+    frequent = [(np.frombuffer(places, "<u4") >= FREQUENT).any() for places in batch.column("places").to_pylist()]
+    texts = [text if wanted else b"" for text, wanted in zip(batch.column("text").to_pylist(), frequent)]
     firsts, begin, places, _ = strings(texts)
-    begin = begin[_marked(batch, firsts, True)[places]]
+    begin = begin[_marked(batch, firsts, True)[places]] if len(begin) else begin
     if not len(begin):
         return Places(firsts, begin, np.zeros(0, np.uint64), np.zeros(0, bool))
     prefix = exact_prefixes(np.frombuffer(b"".join(texts), np.uint8))
@@ -101,20 +103,21 @@ class Suffixes:
         self.text, self.begin, self.end = text, begin.tolist(), end.tolist()
         self.prefix = exact_prefixes(np.frombuffer(text, np.uint8))
         self.powers = exact_powers(EXACT_INVERSE, len(self.prefix))
-        self.hashes, self.inverse = memoryview(self.prefix), memoryview(self.powers)
-
-    def _run(self, begin: int, length: int) -> int:
-        return (self.hashes[begin + length] - self.hashes[begin]) * self.inverse[begin] % PRIME
+        self.hashes, self.forward = memoryview(self.prefix), memoryview(exact_powers(EXACT_BASE, len(self.prefix)))
 
     def compare(self, i: int, j: int) -> int:
         """Below 0 if suffix ``i`` sorts before ``j``: halve the range in which their common beginning ends."""
         a, b = self.begin[i], self.begin[j]
+        if a > b:
+            return -self.compare(j, i)
+        hashes, before_a, before_b, shift = self.hashes, self.hashes[a], self.hashes[b], self.forward[b - a]
         shared, most = 0, min(self.end[i] - a, self.end[j] - b)
-        if self._run(a, most) == self._run(b, most):
+        # Two runs are equal if the first one's hash, moved to the place of the other, is the other's.
+        if ((hashes[a + most] - before_a) * shift - hashes[b + most] + before_b) % PRIME == 0:
             return self.end[i] - a - self.end[j] + b
         while most - shared > 1:
             half = (shared + most) // 2
-            if self._run(a, half) == self._run(b, half):
+            if ((hashes[a + half] - before_a) * shift - hashes[b + half] + before_b) % PRIME == 0:
                 shared = half
             else:
                 most = half
@@ -185,7 +188,7 @@ def sorted_repeats(near: DataFrame, text_bytes: int) -> DataFrame:
             rows = [{"chunk": chunk, "part": -1 - chunk, "docs": directory(batch, firsts)}]
             if len(begin):
                 starts = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
-                counts, at, kinds = np.diff(starts, append=len(begin)), begin[starts], hashes[places[starts]]
+                counts, at, kinds = np.diff(starts, append=len(begin)), begin[starts], mixed(hashes[places[starts]])
                 before, sizes = places[starts] - at, counts + LENGTH - 1
                 # Pieces that are equal within the chunk, as in text that repeats itself, all repeat; one stands for them.
                 one, again = alike(data, at, sizes, before)
