@@ -66,7 +66,7 @@ EXACT_INVERSE = pow(EXACT_BASE, -1, PRIME)
 
 def _reduced(values: np.ndarray) -> np.ndarray:
     values = (values & np.uint64(PRIME)) + (values >> np.uint64(61))
-    return np.where(values >= PRIME, values - np.uint64(PRIME), values)
+    return np.minimum(values, values - np.uint64(PRIME))  # below PRIME, the difference wraps around
 
 
 def times(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
@@ -90,9 +90,10 @@ def exact_powers(base: int, size: int) -> np.ndarray:
     return out
 
 
-def exact_prefixes(data: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of the first 0, 1, ... bytes of ``data``, at most 2**30."""
-    terms = times(data.astype(np.uint64) + np.uint64(1), exact_powers(EXACT_BASE, len(data)))
+def exact_prefixes(data: np.ndarray, forward: np.ndarray | None = None) -> np.ndarray:
+    """Polynomial hashes of the first 0, 1, ... bytes of ``data``, at most 2**30; ``forward`` are the powers of ``EXACT_BASE``, if known."""
+    forward = exact_powers(EXACT_BASE, len(data)) if forward is None else forward[: len(data)]
+    terms = times(data.astype(np.uint64) + np.uint64(1), forward)
     low, high = np.cumsum(terms & np.uint64((1 << 31) - 1)), np.cumsum(terms >> np.uint64(31))
     return np.concatenate([np.zeros(1, np.uint64), _reduced(_reduced(low) + times(_reduced(high), 1 << 31))])
 

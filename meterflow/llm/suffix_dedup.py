@@ -101,9 +101,10 @@ class Suffixes:
 
     def __init__(self, text: bytes, begin: np.ndarray, end: np.ndarray):
         self.text, self.begin, self.end = text, begin.tolist(), end.tolist()
-        self.prefix = exact_prefixes(np.frombuffer(text, np.uint8))
+        forward = exact_powers(EXACT_BASE, len(text) + 1)
+        self.prefix = exact_prefixes(np.frombuffer(text, np.uint8), forward)
         self.powers = exact_powers(EXACT_INVERSE, len(self.prefix))
-        self.hashes, self.forward = memoryview(self.prefix), memoryview(exact_powers(EXACT_BASE, len(self.prefix)))
+        self.hashes, self.forward = memoryview(self.prefix), memoryview(forward)
 
     def compare(self, i: int, j: int) -> int:
         """Below 0 if suffix ``i`` sorts before ``j``: halve the range in which their common beginning ends."""
