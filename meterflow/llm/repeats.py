@@ -55,6 +55,17 @@ def numbers_of(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def as_runs(numbers: np.ndarray) -> bytes:
+    """Ascending ``numbers`` as the first one and the length of each run of consecutive ones, which is short where they cover passages."""
+    starts = np.flatnonzero(np.diff(numbers, prepend=-2) != 1)
+    return np.stack([numbers[starts], np.diff(starts, append=len(numbers))], axis=1).astype("<u4").tobytes()
+
+
+def from_runs(data: bytes) -> np.ndarray:
+    first, length = np.frombuffer(data, "<u4").reshape(-1, 2).T.astype(np.int64)
+    return np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
 def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of ``batches`` with up to ``chunk_bytes`` of ``text``, or one longer text."""
     for batch in batches:
@@ -73,13 +84,15 @@ def directory(batch: pa.RecordBatch, firsts: np.ndarray) -> list[dict]:
     return [*({"doc_id": doc, "text_hash": text, "first": first} for doc, text, first in keys), {"first": int(firsts[-1])}]
 
 
-def by_document(found: DataFrame) -> DataFrame:
-    """Places that are numbered through chunks, dealt to the documents of the chunks."""
+def by_document(found: DataFrame, runs: bool = False) -> DataFrame:
+    """Places that are numbered through chunks, dealt to the documents of the chunks; with ``runs`` they come and go ``as_runs``."""
+    read = from_runs if runs else lambda data: np.frombuffer(data, "<u4")
+    write = as_runs if runs else lambda numbers: numbers.astype("<u4").tobytes()
 
     def gather(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         docs = next(r["docs"] for r in rows if r["docs"] is not None)
-        places = np.unique(np.concatenate([np.frombuffer(r["places"], "<u4") for r in rows]))
+        places = np.unique(np.concatenate([read(r["places"]) for r in rows]))
         frequent = places[places >= FREQUENT] - FREQUENT
         if len(frequent):
             alike = np.concatenate([np.frombuffer(r["alike"], "<u4").reshape(2, -1) for r in rows if r["alike"]] or [np.zeros((2, 0), "<u4")], axis=1)
@@ -91,7 +104,7 @@ def by_document(found: DataFrame) -> DataFrame:
         numbers, marks = numbers[order], marks[order]
         edges = np.searchsorted(numbers, [d["first"] for d in docs])
         out = [
-            {"doc_id": d["doc_id"], "text_hash": d["text_hash"], "places": (numbers[a:b] - d["first"] + marks[a:b]).astype("<u4").tobytes()}
+            {"doc_id": d["doc_id"], "text_hash": d["text_hash"], "places": write(numbers[a:b] - d["first"] + marks[a:b])}
             for d, a, b in zip(docs, edges, edges[1:]) if b > a
         ]
         return pa.Table.from_pylist(out, RESULT_ARROW)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.llm.repeats import FOUND, FOUND_ARROW, FREQUENT, Places, by_document, chunks, directory, repeated_places
+from meterflow.llm.repeats import FOUND, FOUND_ARROW, FREQUENT, Places, as_runs, by_document, chunks, directory, repeated_places
 from meterflow.llm.rolling import EXACT_BASE, EXACT_INVERSE, PRIME, exact_between, exact_powers, exact_prefixes, mixed, prefixes, run_starts, runs_of, sliding_least
 from meterflow.llm.tables import attach, read_table, stored, text_hash
 
@@ -176,7 +176,7 @@ def repeated_strings(kinds: np.ndarray, before: np.ndarray, counts: np.ndarray,
 
 
 def sorted_repeats(near: DataFrame, text_bytes: int) -> DataFrame:
-    """Strings that repeat and whose anchor is not frequent, as ``doc_id``, ``text_hash`` and ``places``."""
+    """Strings that repeat and whose anchor is not frequent, as ``doc_id``, ``text_hash`` and ``places`` (runs of them)."""
     parts = max(1, math.ceil(text_bytes / SORTED_BYTES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +193,7 @@ def sorted_repeats(near: DataFrame, text_bytes: int) -> DataFrame:
                 before, sizes = places[starts] - at, counts + LENGTH - 1
                 # Pieces that are equal within the chunk, as in text that repeats itself, all repeat; one stands for them.
                 one, again = alike(data, at, sizes, before)
-                rows[0]["starts"] = begin[np.repeat(again, counts)].astype("<u4").tobytes()
+                rows[0]["starts"] = as_runs(begin[np.repeat(again, counts)])
                 at, counts, kinds, before = at[one], counts[one], kinds[one], before[one]
                 part = (kinds >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
                 for p in np.unique(part):
@@ -220,19 +220,20 @@ def sorted_repeats(near: DataFrame, text_bytes: int) -> DataFrame:
         pieces, strings_ = np.concatenate([one[pieces], copies]), np.concatenate([strings_, within])
         chunk = np.repeat(np.arange(len(rows)), [len(r["starts"]) // 4 for r in rows])[pieces]
         places = starts[pieces] + strings_
-        out = [{"chunk": r["chunk"], "places": np.unique(places[chunk == n]).astype("<u4").tobytes()} for n, r in enumerate(rows)]
+        out = [{"chunk": r["chunk"], "places": as_runs(np.unique(places[chunk == n]))} for n, r in enumerate(rows)]
         return pa.Table.from_pylist(out, FOUND_ARROW)
 
-    return by_document(near.mapInArrow(cut, PIECES).groupBy("part").applyInArrow(sort, FOUND))
+    return by_document(near.mapInArrow(cut, PIECES).groupBy("part").applyInArrow(sort, FOUND), runs=True)
 
 
-def keep(text: bytes, repeated: list[bytes] | None) -> tuple[int, int, int, bytes]:
-    """The bytes in ``text``, those removed, the runs in which they lay, and what remains; ``repeated`` are starts of strings."""
+def keep(text: bytes, repeated: list[dict] | None) -> tuple[int, int, int, bytes]:
+    """The bytes in ``text``, those removed, the runs in which they lay, and what remains; ``repeated`` holds starts of strings, or runs of them."""
     change = np.zeros(len(text) + 1, np.int64)
-    for packed in repeated or []:
-        starts = np.frombuffer(packed, "<u4").astype(np.int64)
-        change[starts] += 1
-        change[starts + LENGTH] -= 1
+    for found in repeated or []:
+        starts = np.frombuffer(found["places"], "<u4").astype(np.int64)
+        first, length = starts.reshape(-1, 2).T if found["runs"] else (starts, 1)
+        change[first] += 1
+        np.subtract.at(change, first + length - 1 + LENGTH, 1)
     gone = np.concatenate([[False], np.cumsum(change)[:-1] > 0, [False]])
     edges = np.flatnonzero(gone[1:] != gone[:-1]).tolist()
     kept = [text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(text)])]
@@ -251,7 +252,9 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     joined = stored(attach(rows, repeated_places(rows, anchors, size, frequent=MANY_CHUNKS, chunk_bytes=CHUNK_BYTES), "places"), "repeated_anchors")
     near = joined.where("places is not null")
-    found = sorted_repeats(near, size).unionAll(repeated_places(near, frequent_strings, size, chunk_bytes=CHUNK_BYTES))
+    marked = lambda found, runs: found.select("doc_id", "text_hash", F.struct(F.lit(runs).alias("runs"), "places").alias("places"))
+    frequent = repeated_places(near, frequent_strings, size, chunk_bytes=CHUNK_BYTES)
+    found = marked(sorted_repeats(near, size), True).unionAll(marked(frequent, False))
     repeated = stored(found.groupBy("doc_id", "text_hash").agg(F.collect_list("places").alias("repeated")), "repeated_strings")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +263,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
             columns = [pa.array(column, kind) for column, kind in zip(zip(*out), [pa.int64(), pa.int64(), pa.int64(), pa.binary()])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    settled = joined.where("places is null").select("doc_id", "text", F.lit(None).cast("array<binary>").alias("repeated"))
+    settled = joined.where("places is null").select("doc_id", "text", F.lit(None).cast(repeated.schema["repeated"].dataType).alias("repeated"))
     others = attach(near.drop("places"), repeated, "repeated").select("doc_id", "text", "repeated")
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").fields])
     return settled.unionAll(others).mapInArrow(finish, schema)
