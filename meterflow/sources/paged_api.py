@@ -3,8 +3,9 @@
 Two ways in, with one result shape ``(page_number, position, record)``:
 
 * ``PagedJsonDataSource`` (format ``paged_json``) fetches pages on the
-  executors. Partition ``k`` of ``n`` reads pages ``k+1, k+1+n, ...`` until
-  its first empty page, which it reports. ``read_paged_json`` keeps the pages
+  executors. It first finds a last page with a few fetches and then deals ranges
+  of pages to tasks, so that their number follows the number of pages. A task
+  that meets an empty page reports it, and ``read_paged_json`` keeps the pages
   before the first empty one of all, as one sequential reader would.
   A failed fetch raises and fails the task; it never ends the scan.
 * ``pages_from_fetch_log`` turns a stored log of fetch responses (one row per
@@ -21,9 +22,9 @@ from __future__ import annotations
 import json
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -32,16 +33,20 @@ from meterflow.operators.tables import reliable_copy
 RECORDS_SCHEMA = "page_number bigint, position int, record string"
 #: Position of the row that stands for an empty or absent page.
 END_OF_PAGES = -1
+#: Pages that one task fetches.
+PAGES_PER_TASK = 20
 
 
 # --- executor-side fetching ------------------------------------------------------
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, step: int):
-        super().__init__((first, step))
+    """The pages from ``first`` up to, but without, ``end``."""
+
+    def __init__(self, first: int, end: int):
+        super().__init__((first, end))
         self.first = first
-        self.step = step
+        self.end = end
 
 
 class PageGone(Exception):
@@ -71,35 +76,54 @@ def fetch_page(url_template: str, page: int, timeout: float = 60.0) -> list:
     return payload
 
 
+def records_of_page(url_template: str, page: int, timeout: float = 60.0) -> list:
+    """The records of one page; an absent page has none."""
+    try:
+        return fetch_page(url_template, page, timeout)
+    except PageGone:
+        return []
+
+
+def page_after_last(has_records: Callable[[int], bool]) -> int:
+    """An empty page right after one with records, or 1 if page 1 is empty.
+
+    Doubles the page number until a page is empty and then halves the range in
+    between. No page before the first empty one can lie beyond the page found.
+    """
+    full, empty = 0, 1
+    while has_records(empty):
+        full, empty = empty, 2 * empty
+    while empty - full > 1:
+        middle = (full + empty) // 2
+        full, empty = (middle, empty) if has_records(middle) else (full, middle)
+    return empty
+
+
 class PagedJsonReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.url = options["url"]
-        self.parallelism = int(options.get("parallelism", "4"))
+        self.task_pages = int(options.get("taskpages", PAGES_PER_TASK))
         self.timeout = float(options.get("timeout", "60"))
 
     def partitions(self) -> list[InputPartition]:
-        return [PageRange(k + 1, self.parallelism) for k in range(self.parallelism)]
+        end = page_after_last(lambda page: bool(records_of_page(self.url, page, self.timeout)))
+        return [PageRange(first, min(end, first + self.task_pages)) for first in range(1, end, self.task_pages)] or [PageRange(1, 1)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
-        page = partition.first
-        while True:
-            try:
-                records = fetch_page(self.url, page, self.timeout)
-            except PageGone:
-                records = []
+        for page in range(partition.first, partition.end):
+            records = records_of_page(self.url, page, self.timeout)
             if not records:
                 yield (page, END_OF_PAGES, None)
                 return
             for pos, rec in enumerate(records):
                 yield (page, pos, json.dumps(rec, separators=(",", ":")))
-            page += partition.step
 
 
 class PagedJsonDataSource(DataSource):
     """``spark.read.format("paged_json").option("url", ".../data?page={page}")``.
 
-    Options: ``url`` (a template with ``{page}``), ``parallelism`` (tasks
-    fetching at once, default 4) and ``timeout`` in seconds.
+    Options: ``url`` (a template with ``{page}``), ``taskPages`` (pages that one
+    task fetches, default ``PAGES_PER_TASK``) and ``timeout`` in seconds.
     """
 
     @classmethod
@@ -113,15 +137,16 @@ class PagedJsonDataSource(DataSource):
         return PagedJsonReader(dict(self.options))
 
 
-def read_paged_json(spark, url: str, parallelism: int = 4) -> DataFrame:
+def read_paged_json(spark: SparkSession, url: str, task_pages: int = PAGES_PER_TASK) -> DataFrame:
     """Read the records of a paged JSON API up to its first empty page, fetching pages in parallel.
 
-    The responses are checkpointed, so each page is fetched once.
+    The responses are checkpointed, so each page is read once. Pages that the
+    API adds after the read has begun are left for the next one.
     """
     spark.dataSource.register(PagedJsonDataSource)
-    fetched = reliable_copy(spark.read.format("paged_json").option("url", url).option("parallelism", parallelism).load())
+    fetched = reliable_copy(spark.read.format("paged_json").option("url", url).option("taskPages", task_pages).load())
     end = fetched.where(F.col("position") == END_OF_PAGES).agg(F.min("page_number")).first()[0]
-    return fetched.where(F.col("page_number") < end)
+    return fetched if end is None else fetched.where(F.col("page_number") < end)
 
 
 # --- stored fetch responses ---------------------------------------------------------

@@ -81,17 +81,30 @@ def _write_pages(folder, pages):
             json.dump(page, fh)
 
 
-@pytest.mark.parametrize("parallelism", [1, 3])
-def test_paged_json_source_reads_all_pages(spark, scratch, parallelism):
+@pytest.mark.parametrize("task_pages", [1, 3])
+def test_paged_json_source_reads_all_pages(spark, scratch, task_pages):
     # made-up pages for the test: three full pages, a short last page, then an empty page
     pages = [[{"p": p, "i": i, "Start": {"Lat": 1.5}} for i in range(4)] for p in range(1, 4)] + [[{"p": 4, "i": 0}]] + [[]]
     _write_pages(scratch, pages)
     url = "file://" + scratch + "/page-{page}.json"
-    got = paged_api.read_paged_json(spark, url, parallelism).collect()
+    got = paged_api.read_paged_json(spark, url, task_pages).collect()
     assert sorted((r.page_number, r.position) for r in got) == [(p, i) for p in range(1, 4) for i in range(4)] + [(4, 0)]
     assert all(json.loads(r.record)["p"] == r.page_number for r in got)
 
 
+def test_number_of_tasks_follows_the_pages(scratch):
+    """Also where pages after an empty one hold records: none before it is left out."""
+    for pages in (0, 1, 5, 64, 65, 200):
+        asked = []
+        assert paged_api.page_after_last(lambda page: asked.append(page) or page <= pages) == pages + 1
+        assert len(asked) <= 2 * (pages + 1).bit_length()
+    for gap in range(1, 40):
+        assert paged_api.page_after_last(lambda page: page != gap and page <= 30) >= min(gap, 31)
+    _write_pages(scratch, [[{"a": 1}]] * 45)
+    reader = paged_api.PagedJsonReader({"url": "file://" + scratch + "/page-{page}.json"})
+    assert [(p.first, p.end) for p in reader.partitions()] == [(1, 21), (21, 41), (41, 46)]
+
+
 def test_paged_json_source_stops_without_empty_page_and_on_empty_first(spark, scratch):
     _write_pages(scratch, [[{"a": 1}], [{"a": 2}]])
     url = "file://" + scratch + "/page-{page}.json"
