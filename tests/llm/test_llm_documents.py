@@ -147,12 +147,14 @@ def test_secrets(documents):
     """All credentials are made up for the test."""
     noise = "kR7vQ2mZx9LpT4wYbN8sHd3F"
     prose = " ".join(f"{a}{b}ing" for a in ("hand", "over", "under", "stand") for b in ("look", "stand", "go", "read"))
-    known = [(i, f'{prose} token = "{random.Random(i).randbytes(15).hex().upper()}Qz{i}"') for i in range(60)]
+    letters = secret_scan.ALPHABET[:62]
+    known = [(i, f'{prose} token = "{"".join(random.Random(i).choices(letters, k=60))}"') for i in range(200, 500)]
     rows = known + [(100, f"é secret=abc token=token: abcdefgh {noise} understandinglyoverlooking"), (101, None), (102, ""), (103, "AKIA" + "B" * 15 + " AKIA" + "B" * 16)]
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in secret_scan.find_secrets(documents(rows)).collect()}
-    assert [s for s in got[100] if s[0] != "random"] == []
+    start = rows[-4][1].index(noise)
+    assert got[100] == [("random", start, start + len(noise))]
     assert got[101] == got[102] == [] and got[103] == [("access", 20, 40)]
-    assert all([s[0] for s in got[i]] == ["assign"] for i in range(60))
+    assert all([s[0] for s in got[i]] == ["assign"] for i, _ in known)
 
 
 def test_random_strings_score_above_identifiers(spark, documents):
